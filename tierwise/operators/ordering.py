@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from tierwise.session import shared_dir
 
+
 def global_position(df: DataFrame, orders: list[Column], name: str = "rank",
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``orders`` (which must be a total order)."""
@@ -36,6 +37,7 @@ def global_position(df: DataFrame, orders: list[Column], name: str = "rank",
             .withColumn(name, F.col("_off") + F.col("_local") + 1)
             .drop("_mid", "_part", "_local", "_off"))
 
+
 def top_k(df: DataFrame, orders: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``orders`` with their position 1..k.
 

@@ -20,15 +20,14 @@ from tierwise.functions.columns import age_us, tier_of
 FREQUENCY_LABELS = ("data_to_warm", "warm_to_cold", "warm_to_data", "cold_to_warm")
 TIME_LABELS = ("data_to_warm", "warm_to_cold", "warm_to_data", "cold_to_data")
 
-_FALSE = F.lit(False)
 
 
 def _is_false(col: str) -> Column:
-    return F.coalesce(F.col(col) == F.lit(False), _FALSE)
+    return F.coalesce(F.col(col) == F.lit(False), F.lit(False))
 
 
 def _is_true(col: str) -> Column:
-    return F.coalesce(F.col(col) == F.lit(True), _FALSE)
+    return F.coalesce(F.col(col) == F.lit(True), F.lit(False))
 
 
 def _target_case(targets: dict) -> Column:
@@ -64,12 +63,12 @@ def frequency_policy(state: DataFrame, cfg: TieringConfig = DEFAULT) -> DataFram
     targets = {"data_to_warm": cfg.warm_pool, "warm_to_cold": cfg.cold_pool,
                "warm_to_data": cfg.data_pool, "cold_to_warm": cfg.warm_pool}
     out = state.withColumn("action", frequency_action(cfg))
-    marked = F.coalesce(F.col("action").isin(list(targets)), _FALSE)
+    marked = F.coalesce(F.col("action").isin(list(targets)), F.lit(False))
     target = _target_case(targets)
     return out.withColumns({
         "target_pool": F.when(marked, target).otherwise(F.col("target_pool")),
         "needs_migration": F.when(marked, F.lit(True)).otherwise(F.col("needs_migration")),
-        "need_eval": F.when(F.col("action").isNotNull(), _FALSE).otherwise(F.col("need_eval")),
+        "need_eval": F.when(F.col("action").isNotNull(), F.lit(False)).otherwise(F.col("need_eval")),
     })
 
 
@@ -97,7 +96,7 @@ def time_policy(state: DataFrame, now: _dt.datetime, cfg: TieringConfig = DEFAUL
     targets = {"cold_to_data": cfg.data_pool, "warm_to_data": cfg.data_pool,
                "data_to_warm": cfg.warm_pool, "warm_to_cold": cfg.cold_pool}
     out = state.withColumn("action", time_action(now, cfg))
-    marked = F.coalesce(F.col("action").isNotNull(), _FALSE)
+    marked = F.coalesce(F.col("action").isNotNull(), F.lit(False))
     target = _target_case(targets)
     return out.withColumns({
         "target_pool": F.when(marked, target).otherwise(F.col("target_pool")),
@@ -231,7 +230,7 @@ def frequency_doc_variant(state: DataFrame, cfg: TieringConfig = DEFAULT) -> Dat
     targets = {"data_to_warm": cfg.warm_pool, "warm_to_cold": cfg.cold_pool,
                "warm_to_data": cfg.data_pool, "cold_to_data": cfg.data_pool}
     out = state.withColumn("action", action)
-    marked = F.coalesce(F.col("action").isNotNull(), _FALSE)
+    marked = F.coalesce(F.col("action").isNotNull(), F.lit(False))
     target = _target_case(targets)
     return out.withColumns({
         "target_pool": F.when(marked, target).otherwise(F.col("target_pool")),

@@ -12,13 +12,15 @@ from tierwise.functions.columns import age_us, lit_ts
 from tierwise.operators.ordering import top_k
 from tierwise.operators.reports import is_marked
 
-# Queue order: longest idle first; inode makes the order total.
-QUEUE_ORDER = [F.col("last_access").asc(), F.col("inode").asc()]
+
+def queue_order() -> list:
+    """Queue order: longest idle first; inode makes the order total."""
+    return [F.col("last_access").asc(), F.col("inode").asc()]
 
 
 def candidates(state: DataFrame, n: int) -> DataFrame:
     """The first ``n`` marked files in queue order with rank 1..n."""
-    return top_k(state.filter(is_marked()), QUEUE_ORDER, n).select(
+    return top_k(state.filter(is_marked()), queue_order(), n).select(
         "inode", "path", "current_pool", "target_pool", "last_access", "rank")
 
 
@@ -26,7 +28,7 @@ def batch(state: DataFrame, n: int) -> DataFrame:
     """``n`` marked files in queue order: (inode, path, current_pool, target_pool)."""
     if n <= 0:
         return state.select("inode", "path", "current_pool", "target_pool").limit(0)
-    return state.filter(is_marked()).orderBy(*QUEUE_ORDER).limit(n).select(
+    return state.filter(is_marked()).orderBy(*queue_order()).limit(n).select(
         "inode", "path", "current_pool", "target_pool")
 
 
@@ -34,7 +36,7 @@ def ready_candidates(state: DataFrame, now: _dt.datetime, n: int, cfg: TieringCo
     """Marked files past the retry backoff, in queue order, with their sizes."""
     last = F.col("last_migration_attempt")
     ready = last.isNull() | (age_us(now, last) > F.lit(cfg.backoff_us))
-    return state.filter(is_marked() & ready).orderBy(*QUEUE_ORDER).limit(n).select(
+    return state.filter(is_marked() & ready).orderBy(*queue_order()).limit(n).select(
         "inode", "path", "current_pool", "target_pool", "size_bytes")
 
 
@@ -49,7 +51,7 @@ def claim(state: DataFrame, claims: DataFrame, worker: str, now: _dt.datetime, n
     """The next ``n`` marked files not held by others, as new claims of ``worker``."""
     free = state.filter(is_marked()).join(live_holds(claims, worker, now), "inode", "left_anti")
     lease_end = lit_ts(now + _dt.timedelta(microseconds=cfg.lease_us))
-    return free.orderBy(*QUEUE_ORDER).limit(n).select(
+    return free.orderBy(*queue_order()).limit(n).select(
         "inode", "path", "current_pool", "target_pool", F.lit(worker).alias("worker_id"),
         lit_ts(now).alias("claimed_at"), lease_end.alias("lease_until"))
 
@@ -83,7 +85,7 @@ def lease_conflicts(claims: DataFrame, bucket_us: int = 10 * 60_000_000) -> Data
 
 def assign_workers(state: DataFrame, n_workers: int, batch_size: int) -> DataFrame:
     """Deal a batch round-robin in queue order: each file one worker, loads within one."""
-    head = top_k(state.filter(is_marked()), QUEUE_ORDER, batch_size)
+    head = top_k(state.filter(is_marked()), queue_order(), batch_size)
     return head.select("inode", ((F.col("rank") - 1) % F.lit(n_workers)).cast("int").alias("worker"))
 
 
@@ -98,7 +100,7 @@ def absolute_paths(state: DataFrame, mount: str = MOUNT) -> DataFrame:
 def transition_batch(state: DataFrame, from_pool: str, to_pool: str, n: int) -> DataFrame:
     """The next ``n`` queued files of one transition, in queue order."""
     return (state.filter(is_marked() & (F.col("current_pool") == from_pool) & (F.col("target_pool") == to_pool))
-            .orderBy(*QUEUE_ORDER).limit(n).select("inode", "path", "last_access", "score"))
+            .orderBy(*queue_order()).limit(n).select("inode", "path", "last_access", "score"))
 
 
 def reset_stuck(state: DataFrame) -> DataFrame:

@@ -287,3 +287,15 @@ def run_policy(spark: SparkSession, store: SnapshotStore, mode: str, now: _dt.da
     else:
         summary = labelled.agg(F.count_if(F.lit(False)).alias("marked"))
     return commit, summary
+
+
+def tiering_cycle(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW, mode: str = "time",
+                  cfg: TieringConfig = DEFAULT) -> DataFrame:
+    """One closed-loop cycle: fold the whole log into the state, then run a policy.
+
+    Answers which files must move, and where: every row of the new state with
+    the action the policy took on it.
+    """
+    folded = fold_ops.fold(read_table(spark, base_dir, "access_log"),
+                           read_table(spark, base_dir, "file_metadata").select(*CORE_COLUMNS), now, cfg).state
+    return ops.policy(folded, mode, now, cfg)
