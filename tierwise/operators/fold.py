@@ -4,8 +4,11 @@ One fold is, in order: roll the clean log up per inode, upsert the rollup
 into the state, cancel queued migrations of files that were accessed
 again, keep one row per path, and evaluate the files whose evaluation is
 due. The statements of the original sequential cycle are fused into
-projections; only three exchanges remain (log by id for de-duplication,
-rollup by inode, winners by path).
+projections. The wide log rows never cross the network: the rollup
+combines time bounds and latest paths map-side and shuffles only
+(inode, id) pairs for the distinct count; the state is exchanged by inode
+for the upsert and only (path, last_access, inode) triples by path for the
+duplicate cleanup.
 """
 
 from __future__ import annotations
@@ -22,23 +25,33 @@ from tierwise.schemas import CORE_COLUMNS, EXTENDED_COLUMNS
 
 
 def distinct_log(log: DataFrame) -> DataFrame:
-    """One row per id: rows equal in id are copies of one append."""
-    return log.dropDuplicates(["id"])
+    """One row per id: rows equal in id are exact copies of one append.
+
+    ``distinct`` over whole rows is a hash aggregate keyed on the row and
+    returns the same rows as de-duplicating on id alone.
+    """
+    return log.distinct()
+
+
+def foldable(log: DataFrame) -> DataFrame:
+    """Log rows the fold counts: no root traffic, no hidden base names (copies kept)."""
+    return log.filter((F.col("uid") != 0) & ~is_hidden_path("path"))
 
 
 def clean_log(log: DataFrame) -> DataFrame:
     """The foldable log: distinct ids, no root traffic, no hidden base names."""
-    return distinct_log(log).filter((F.col("uid") != 0) & ~is_hidden_path("path"))
+    return foldable(distinct_log(log))
 
 
 def latest_path(log: DataFrame) -> DataFrame:
     """Per inode, the path, time and id of its latest row by (access_time, id).
 
     Computed as a grouped ``max`` over a struct, so partial aggregation
-    collapses a busy inode on the map side before the shuffle.
+    collapses a busy inode on the map side before the shuffle; repeated
+    rows do not change a maximum, so no de-duplication is needed.
     """
     latest = F.max(F.struct("access_time", "id", "path")).alias("m")
-    return (distinct_log(log).groupBy("inode").agg(latest)
+    return (log.groupBy("inode").agg(latest)
             .select("inode", F.col("m.path").alias("path"),
                     F.col("m.access_time").alias("access_time"), F.col("m.id").alias("id")))
 
@@ -48,12 +61,19 @@ def halved_frequency(count: Column) -> Column:
     return F.greatest(F.lit(1), F.floor(count / 2)).cast("int")
 
 
-def inode_rollup(clean: DataFrame) -> DataFrame:
-    """Per inode of an already cleaned log: latest path, first/last access, counts."""
-    return (clean.groupBy("inode")
-            .agg(F.max(F.struct("access_time", "id", "path")).alias("m"),
-                 F.min("access_time").alias("first_access"),
-                 F.count(F.lit(1)).alias("accesses"))
+def inode_rollup(rows: DataFrame) -> DataFrame:
+    """Per inode: latest path, first/last access, distinct-id count and halved frequency.
+
+    ``rows`` may still contain exact copies. Time bounds and the latest
+    path are unaffected by copies and are combined map-side, so the wide
+    rows never cross the network; only (inode, id) pairs are shuffled to
+    count distinct ids. Both sides end hash-partitioned by inode, so their
+    join adds no exchange.
+    """
+    bounds = rows.groupBy("inode").agg(F.max(F.struct("access_time", "id", "path")).alias("m"),
+                                       F.min("access_time").alias("first_access"))
+    counts = rows.select("inode", "id").distinct().groupBy("inode").agg(F.count(F.lit(1)).alias("accesses"))
+    return (bounds.join(counts, "inode")
             .select("inode", F.col("m.path").alias("path"), "first_access",
                     F.col("m.access_time").alias("last_access"), "accesses",
                     halved_frequency(F.col("accesses")).alias("freq")))
@@ -207,7 +227,7 @@ def fold(log: DataFrame, state: DataFrame, now: _dt.datetime, cfg: TieringConfig
          monotonic_last_access: bool = False, log_is_clean: bool = False) -> FoldOutcome:
     """One full fold of ``log`` into ``state`` at evaluation time ``now``."""
     columns = [c for c in CORE_COLUMNS + EXTENDED_COLUMNS if c in state.columns]
-    clean = log if log_is_clean else clean_log(log)
-    merged = upsert(state, inode_rollup(clean), monotonic_last_access, cfg)
+    rows = log if log_is_clean else foldable(log)
+    merged = upsert(state, inode_rollup(rows), monotonic_last_access, cfg)
     flagged = evaluate(mark_path_winners(cancel(merged, now, cfg)), now, cfg)
     return FoldOutcome(flagged, columns)

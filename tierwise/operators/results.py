@@ -124,7 +124,7 @@ def _rekey_values(seq: DataFrame, state: DataFrame) -> DataFrame:
     a_init = init.select(F.col("_i").alias("a"), F.col("_ipath").alias("a_path"), F.col("_iscore").alias("a_score"),
                          F.col("_icre").alias("a_cre"))
     b_init = init.select(F.col("_i").alias("b"), F.col("_ipath").alias("b_path"))
-    j = j.join(a_init, "a", "left").join(b_init, "b", "left")
+    j = j.join(a_init, "a", "left").join(b_init, "b", "left").checkpoint(eager=True)
     # score and creation time follow the old inode's lineage
     terminal_sc = j.filter(F.col("src_r").isNull()).select(
         "rid", F.coalesce(F.when(src_initial, F.col("a_score")), F.lit(0.0)).alias("score"),
@@ -143,7 +143,9 @@ def apply_results(state: DataFrame, results: DataFrame, kinds: str = "RFOI",
                   cfg: TieringConfig = DEFAULT) -> DataFrame:
     """The state after applying the results' events of ``kinds`` in order."""
     cols = [c for c in METADATA_COLUMNS if c in state.columns]
-    seq = _sequence(result_events(results, kinds), state)
+    # The event sequence is read by every resolution round: materialise it
+    # once (it has one or two rows per result, never the whole state).
+    seq = _sequence(result_events(results, kinds), state).checkpoint(eager=True)
     values = _rekey_values(seq, state) if IN in kinds else None
     last = seq.filter(F.col("life") == F.col("last_life"))
     key = _order_key()

@@ -190,18 +190,18 @@ def latest_path(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def inode_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-inode rollup of the clean log."""
-    return ops.inode_rollup(ops.clean_log(read_table(spark, base_dir, "access_log")))
+    return ops.inode_rollup(ops.foldable(read_table(spark, base_dir, "access_log")))
 
 
 def upsert_metadata(spark: SparkSession, base_dir: str, cfg: TieringConfig = DEFAULT) -> DataFrame:
     """The state after merging the log rollup: inserts and updates, nothing else."""
-    roll = ops.inode_rollup(ops.clean_log(read_table(spark, base_dir, "access_log")))
+    roll = ops.inode_rollup(ops.foldable(read_table(spark, base_dir, "access_log")))
     return ops.upsert(_core(_meta(spark, base_dir)), roll, False, cfg).select(*CORE_COLUMNS)
 
 
 def upsert_monotonic_last_access(spark: SparkSession, base_dir: str, cfg: TieringConfig = DEFAULT) -> DataFrame:
     """Upsert in which a late batch never moves last access backwards."""
-    roll = ops.inode_rollup(ops.clean_log(read_table(spark, base_dir, "access_log")))
+    roll = ops.inode_rollup(ops.foldable(read_table(spark, base_dir, "access_log")))
     return ops.upsert(_core(_meta(spark, base_dir)), roll, True, cfg).select(*CORE_COLUMNS)
 
 
