@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tierwise.config import DEFAULT, TieringConfig
 from tierwise.functions.columns import age_us, is_hidden_path, lit_ts, score_of
 from tierwise.schemas import CORE_COLUMNS, EXTENDED_COLUMNS
+from tierwise.session import shared_dir
 
 
 def distinct_log(log: DataFrame) -> DataFrame:
@@ -224,10 +225,22 @@ class FoldOutcome:
 
 
 def fold(log: DataFrame, state: DataFrame, now: _dt.datetime, cfg: TieringConfig = DEFAULT,
-         monotonic_last_access: bool = False, log_is_clean: bool = False) -> FoldOutcome:
-    """One full fold of ``log`` into ``state`` at evaluation time ``now``."""
+         monotonic_last_access: bool = False, log_is_clean: bool = False,
+         materialise_rollup: bool = True) -> FoldOutcome:
+    """One full fold of ``log`` into ``state`` at evaluation time ``now``.
+
+    The merged state is read twice, once whole and once for the path
+    winners, so a lazy rollup would scan and aggregate the log twice. With
+    ``materialise_rollup`` the rollup (one slim row per logged inode) is
+    checkpointed once into the session's shared folder: the log is read
+    exactly once per fold and the lineage of the fold starts there.
+    """
     columns = [c for c in CORE_COLUMNS + EXTENDED_COLUMNS if c in state.columns]
     rows = log if log_is_clean else foldable(log)
-    merged = upsert(state, inode_rollup(rows), monotonic_last_access, cfg)
+    rollup = inode_rollup(rows)
+    if materialise_rollup:
+        shared_dir(log.sparkSession)
+        rollup = rollup.checkpoint(eager=True)
+    merged = upsert(state, rollup, monotonic_last_access, cfg)
     flagged = evaluate(mark_path_winners(cancel(merged, now, cfg)), now, cfg)
     return FoldOutcome(flagged, columns)
