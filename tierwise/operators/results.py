@@ -92,16 +92,16 @@ def _resolve(pending: DataFrame, done: DataFrame, ptr: str, cols: list[str]) ->
     earlier results, so the loop ends.
     """
     resolved = done
-    while True:
+    pending = pending.checkpoint(eager=True)
+    while not pending.isEmpty():
         step = pending.join(resolved.select(F.col("rid").alias(ptr), *[F.col(c).alias(f"_{c}") for c in cols]),
                             ptr, "inner")
-        new = step.select("rid", *[F.col(f"_{c}").alias(c) for c in cols])
-        pending = pending.join(new.select("rid"), "rid", "left_anti")
-        resolved = resolved.unionByName(new)
-        if new.isEmpty() or pending.isEmpty():
+        # each round's links are computed once; the rest of the round reads them back
+        new = step.select("rid", *[F.col(f"_{c}").alias(c) for c in cols]).checkpoint(eager=True)
+        if new.isEmpty():
             break
-        resolved = resolved.checkpoint(eager=True)
-        pending = pending.checkpoint(eager=True)
+        pending = pending.join(new.select("rid"), "rid", "left_anti").checkpoint(eager=True)
+        resolved = resolved.unionByName(new)
     return resolved
 
 
