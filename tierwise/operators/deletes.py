@@ -55,20 +55,29 @@ def deletion_outcomes(kept: DataFrame, state: DataFrame, log: DataFrame) -> Data
 
     The first deletion of a path (by deleted_at, event_id) takes the state
     rows of that path. A log row is taken by the first deletion at or after
-    its access, i.e. by deletion d if its access lies in (previous
-    deletion's time, d's time]; the intervals of one path are disjoint, so
-    the range join emits at most one row per log row.
+    its access: an as-of lookup. Log rows of deleted paths (repeated access
+    times collapsed) and the deletions are merged per path and walked
+    latest first; a running ``last`` over that order carries the nearest
+    deletion at or after each access. No log row is paired with more than
+    one deletion, however often a busy path is deleted.
     """
     order = Window.partitionBy("raw_path").orderBy("deleted_at", "event_id")
-    seq = kept.withColumns({"_first": F.row_number().over(order) == 1,
-                            "_prev": F.lag("deleted_at").over(order)})
+    seq = kept.withColumn("_first", F.row_number().over(order) == 1)
     paths = state.select(F.col("path").alias("raw_path")).distinct().withColumn("_has", F.lit(True))
     with_meta = seq.join(paths, "raw_path", "left")
-    hits = (log.select(F.col("path").alias("raw_path"), "access_time")
-            .join(seq.select("raw_path", "event_id", "deleted_at", "_prev"), "raw_path")
-            .filter((F.col("access_time") <= F.col("deleted_at"))
-                    & (F.col("_prev").isNull() | (F.col("access_time") > F.col("_prev"))))
-            .select("event_id").distinct().withColumn("_log", F.lit(True)))
+    accesses = (log.select(F.col("path").alias("raw_path"), F.col("access_time").alias("t"))
+                .join(kept.select("raw_path").distinct(), "raw_path", "left_semi")
+                .distinct()
+                .select("raw_path", "t", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("event_id")))
+    marks = kept.select("raw_path", F.col("deleted_at").alias("t"), F.lit(1).alias("kind"), "event_id")
+    # latest first; at equal times deletions come before accesses, the smallest event_id last
+    walk = Window.partitionBy("raw_path").orderBy(F.col("t").desc(), F.col("kind").desc(),
+                                                  F.col("event_id").desc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearest = F.last(F.when(F.col("kind") == 1, F.col("event_id")), ignorenulls=True).over(walk)
+    hits = (accesses.unionByName(marks).withColumn("_taker", nearest)
+            .filter((F.col("kind") == 0) & F.col("_taker").isNotNull())
+            .select(F.col("_taker").alias("event_id")).distinct().withColumn("_log", F.lit(True)))
     return with_meta.join(hits, "event_id", "left").select(
         "event_id", "syscall", "uid", "raw_path", "deleted_at",
         (F.col("_first") & F.coalesce(F.col("_has"), F.lit(False))).alias("in_metadata"),

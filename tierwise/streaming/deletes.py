@@ -30,9 +30,11 @@ def delete_batch(spark: SparkSession, store: SnapshotStore, log_dir: str, tombst
         base = store.latest()
         state = store.read(base.version)
         log = spark.read.schema(ACCESS_LOG).parquet(log_dir)
+        if base.watermark is not None:  # rows up to the watermark were folded: no longer pending
+            log = log.filter(F.col("id") > F.lit(base.watermark))
         if batch_id > 0:  # rows taken by earlier deletions are gone already
-            earlier = spark.read.schema(DELETE_EVENTS).parquet(
-                *[f"{tombstones}/batch={b}" for b in range(batch_id)])
+            earlier = (spark.read.parquet(tombstones).filter(F.col("batch") < F.lit(batch_id))
+                       .select(*DELETE_EVENTS.names))
             log = ops.remaining_log(log, earlier)
         result = ops.deletion_outcomes(kept, state, log).withColumn("batch", F.lit(batch_id))
         result.write.mode("overwrite").parquet(f"{outcomes}/batch={batch_id}")
