@@ -95,3 +95,32 @@ def decode_name(raw) -> Column:
     head = F.substring(c, 1, NAME_LIMIT_BYTES)
     return F.when(F.is_valid_utf8(head), F.decode(head, "UTF-8")).otherwise(
         F.regexp_replace(F.make_valid_utf8(head), "\\x{FFFD}", ""))
+
+
+_KEY_TYPE = "DECIMAL(38,0)"
+
+
+def _key_lit(n: int) -> Column:
+    return F.expr(f"CAST('{n}' AS {_KEY_TYPE})")
+
+
+def time_long_key(ts, value) -> Column:
+    """One DECIMAL(38,0) ordered like ``struct(ts, value)`` for a non-null long ``value``.
+
+    The high part is the timestamp in microseconds shifted above zero (a
+    null timestamp maps to 0, below every real one, as nulls sort first in
+    a struct); the low 64 bits hold ``value`` shifted to be non-negative.
+    Every timestamp Spark can hold keeps the key below 10^38, so ``max``
+    over it runs as a hash aggregate, where ``max`` over a struct falls
+    back to sorting.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    v = F.col(value) if isinstance(value, str) else value
+    high = F.coalesce(F.unix_micros(t).cast(_KEY_TYPE) + _key_lit(1 << 62), F.lit(0).cast(_KEY_TYPE))
+    return high * _key_lit(1 << 64) + (v.cast(_KEY_TYPE) + _key_lit(1 << 63))
+
+
+def long_of_key(key) -> Column:
+    """The long ``value`` packed into a :func:`time_long_key`."""
+    k = F.col(key) if isinstance(key, str) else key
+    return (F.pmod(k, _key_lit(1 << 64)) - _key_lit(1 << 63)).cast("long")

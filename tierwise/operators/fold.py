@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.config import DEFAULT, TieringConfig
-from tierwise.functions.columns import age_us, is_hidden_path, lit_ts, score_of
+from tierwise.functions.columns import age_us, is_hidden_path, lit_ts, long_of_key, score_of, time_long_key
 from tierwise.schemas import CORE_COLUMNS, EXTENDED_COLUMNS
 from tierwise.session import shared_dir
 
@@ -154,12 +154,12 @@ def cancel(state: DataFrame, now: _dt.datetime, cfg: TieringConfig = DEFAULT) ->
 def path_winners(state: DataFrame) -> DataFrame:
     """Inode kept for each path: the greatest (last_access, inode).
 
-    Aggregates only (path, last_access, inode), so the wide state rows are
-    not shuffled by path; a path claimed by very many inodes is combined
-    map-side.
+    Aggregates only one packed key per row, so the wide state rows are not
+    shuffled by path, the aggregate is hash-based, and a path claimed by
+    very many inodes is combined map-side.
     """
-    return (state.groupBy("path").agg(F.max(F.struct("last_access", "inode")).alias("w"))
-            .select(F.col("w.inode").alias("inode")))
+    return (state.groupBy("path").agg(F.max(time_long_key("last_access", "inode")).alias("w"))
+            .select(long_of_key("w").alias("inode")))
 
 
 def mark_path_winners(state: DataFrame) -> DataFrame:
