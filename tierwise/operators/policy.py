@@ -184,15 +184,15 @@ def mode_matrix(state: DataFrame, now: _dt.datetime, cfg: TieringConfig = DEFAUL
 def normalised_scores(state: DataFrame, cfg: TieringConfig = DEFAULT) -> DataFrame:
     """Score relative to the busiest file, with data/warm/cold bands.
 
-    The maximum is a one-row global aggregate joined back by broadcast (its
-    size is one row by construction), not an unpartitioned window.
+    The maximum is a scalar subquery: one global aggregate, evaluated once
+    and used as a constant in the projection, not an unpartitioned window.
     """
-    m = state.agg(F.max("access_freq").alias("m_freq"))
+    top = state.agg(F.max("access_freq")).scalar()
     freq = F.col("access_freq")
     norm = (F.when(freq.isNull(), F.lit(None).cast("double"))
-            .when(F.col("m_freq") == 0, F.lit(0.0))
-            .otherwise(F.lit(cfg.score_weight) * freq.cast("double") / F.col("m_freq").cast("double")))
-    return state.crossJoin(F.broadcast(m)).withColumn("score_norm", norm)
+            .when(top == 0, F.lit(0.0))
+            .otherwise(F.lit(cfg.score_weight) * freq.cast("double") / top.cast("double")))
+    return state.withColumn("m_freq", top).withColumn("score_norm", norm)
 
 
 def band_of(norm: Column) -> Column:

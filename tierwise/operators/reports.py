@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwise.config import DEFAULT, MOUNT_PREFIX, TieringConfig
 from tierwise.functions.columns import age_us, lit_ts, strip_mount, tier_of
-from tierwise.operators.ordering import global_position
+from tierwise.operators.ordering import global_position, top_k
 
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -190,6 +190,5 @@ def busiest_files(log: DataFrame, k: int) -> DataFrame:
     """The ``k`` inodes with most distinct log ids, with their latest path."""
     per = log.dropDuplicates(["id"]).groupBy("inode").agg(
         F.count(F.lit(1)).alias("accesses"), F.max(F.struct("access_time", "id", "path")).alias("m"))
-    from tierwise.operators.ordering import top_k
     top = top_k(per, [F.col("accesses").desc(), F.col("inode").asc()], k)
     return top.select("inode", "accesses", F.col("m.path").alias("latest_path"), "rank")

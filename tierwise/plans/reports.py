@@ -177,8 +177,9 @@ def clear_tracking_data(spark: SparkSession, base_dir: str, target_dir: str | No
     for name in ("access_log", "file_metadata"):
         before = read_table(spark, base_dir, name).agg(F.count(F.lit(1)).alias("rows_before"))
         spark.createDataFrame([], TABLES[name]).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
-        after = read_table(spark, out, name).agg(F.count(F.lit(1)).alias("rows_after"))
-        rows.append(before.crossJoin(after).select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
+        after = read_table(spark, out, name).agg(F.count(F.lit(1)))
+        rows.append(before.select(F.lit(name).alias("table_name"), "rows_before",
+                                  after.scalar().alias("rows_after")))
     return rows[0].unionByName(rows[1])
 
 
