@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.config import DEFAULT, DEFAULT_NOW, TieringConfig
+from tierwise.functions.columns import lit_ts
 from tierwise.operators import fold as ops
 from tierwise.plans.store import Commit, SnapshotStore
 from tierwise.schemas import CORE_COLUMNS
@@ -261,14 +262,13 @@ def log_after_watermark(spark: SparkSession, base_dir: str, watermark: int | Non
     """Log rows left for the next fold once rows up to ``watermark`` were folded.
 
     Without an explicit watermark it is the greatest id appended before
-    ``before``, computed as a one-row aggregate joined by broadcast.
+    ``before``, computed once as a scalar subquery.
     """
     log = read_table(spark, base_dir, "access_log")
     if watermark is not None:
         return log.filter(F.col("id") > F.lit(watermark))
-    from tierwise.functions.columns import lit_ts
-    wm = log.filter(F.col("access_time") < lit_ts(before)).agg(F.max("id").alias("wm"))
-    return log.join(F.broadcast(wm), F.col("id") > F.col("wm"), "left_semi")
+    wm = log.filter(F.col("access_time") < lit_ts(before)).agg(F.max("id")).scalar()
+    return log.filter(F.col("id") > wm)
 
 
 def run_fold(spark: SparkSession, store: SnapshotStore, log: DataFrame, now: _dt.datetime,
