@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.config import DEFAULT, DEFAULT_NOW, TieringConfig
-from tierwise.functions.columns import lit_ts
+from tierwise.functions.columns import lit_ts, score_of
 from tierwise.operators import fold as ops
 from tierwise.plans.store import Commit, SnapshotStore
 from tierwise.schemas import CORE_COLUMNS
@@ -225,7 +225,6 @@ def evaluate_due_files(spark: SparkSession, base_dir: str, now: _dt.datetime = D
 
 def score_files(spark: SparkSession, base_dir: str, cfg: TieringConfig = DEFAULT) -> DataFrame:
     """Score of every file from its access frequency."""
-    from tierwise.functions.columns import score_of
     return _meta(spark, base_dir).select("inode", "access_freq",
                                          score_of("access_freq", cfg.score_weight).alias("score"))
 
