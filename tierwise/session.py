@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -29,17 +30,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tierw
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run), a fresh folder under the
-    system temp location is created and recorded in the session, so later
-    calls and ``DataFrame.checkpoint`` use the same place.
+    A local session that names none gets a new temporary folder, used from then on. A cluster has
+    no such default: its executors would not see a folder of the driver's, so an error is raised.
     """
-    current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if current:
         return current
-    made = tempfile.mkdtemp(prefix="tierwise-")
-    spark.conf.set(CHECKPOINT_KEY, made)
-    spark.sparkContext.setCheckpointDir(made)
-    return spark.sparkContext.getCheckpointDir() or made
+    if not re.match(r"local(\[|$)", context.master):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tierwise-"))
+    return context.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
