@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import fingerprint, language, line_dedup, near_dedup
+from tierwise.llm import decontaminate, fingerprint, language, line_dedup, near_dedup, packing
 from tierwise.sources import table_path
 
 
@@ -34,3 +34,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near duplicates of every document, and which document of each group to keep."""
     return near_dedup.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, the likeness and the place."""
+    return decontaminate.contaminated(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack every document into training sequences of four lengths."""
+    return packing.pack(_table(spark, base_dir, "documents"))
