@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import decontaminate, fingerprint, language, line_dedup, near_dedup, packing
+from tierwise.llm import (
+    chat,
+    decontaminate,
+    fingerprint,
+    language,
+    line_dedup,
+    near_dedup,
+    packing,
+    phrase_dedup,
+    token_store,
+)
 from tierwise.sources import table_path
 
 
@@ -44,3 +56,25 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack every document into training sequences of four lengths."""
     return packing.pack(_table(spark, base_dir, "documents"))
+
+
+def speaker_perspectives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Render every conversation once for each participant, with the ranges to learn."""
+    return chat.perspectives(_table(spark, base_dir, "conversations"))
+
+
+def stored_token_ids(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to packed files; report them as read back.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` (50,257 ids); by default it is the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_store.stored_ids(_table(spark, base_dir, "documents"), file, 50_257).select(
+        "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take passages that an earlier document holds out of every document; report what is left by its digest."""
+    cleaned = phrase_dedup.without_repeated_passages(_table(spark, base_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
