@@ -99,7 +99,9 @@ def dedup_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents:
     runs = LineRuns(spark, run_dir(spark, "line-runs"))
     for batch in range(batches):
         runs.add(lines.filter(F.col("batch") == batch).select(*KEY, "doc_id"))
-    repeated = runs.table().filter(F.col("documents") >= min_documents)
+    # Written, so that the join below reads both sides from plain shuffles, of which Spark splits the
+    # partition of a very frequent line; it can't if one side is an aggregate.
+    repeated = materialised(runs.table().filter(F.col("documents") >= min_documents), "repeated")
     dropped = (lines.join(repeated, KEY).filter(F.col("doc_id") < F.col("keeper"))
                .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("_dropped"))
                .withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"}))
