@@ -15,7 +15,8 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     small star those below it and the node itself.
     """
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if large else edges
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
+    # Written, so that Spark can split the neighbours of a hub in the join.
+    least = materialised(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root")), "least")
     moved = both.join(least, "a").filter(F.col("b") > F.col("a") if large else F.lit(True)).select(
         F.col("b").alias("a"), F.col("root").alias("b"))
     if not large:

@@ -154,7 +154,9 @@ def proposals(sets: DataFrame, trees: int = TREES) -> DataFrame:
     nodes = _branch(sets, trees)
     for depth in range(1, DEPTH + 1):
         nodes = materialised(nodes, "nodes")
-        sizes = nodes.groupBy("node").count().filter("count > 1")
+        # Written, so that Spark can split the large nodes when they are joined with their sizes.
+        sizes = materialised(nodes.groupBy("node").agg(F.count("*").alias("count"), F.min("set_id").alias("b"))
+                             .filter("count > 1"), "node-sizes")
         small = nodes.join(sizes.filter(F.col("count") <= SMALL_NODE), "node").join(sets, "set_id")
         found.append(small.select("node", "set_id", "minima").repartition("node").sortWithinPartitions("node", "set_id")
                      .mapInArrow(_compare_nodes, "a binary, b binary"))
@@ -162,8 +164,7 @@ def proposals(sets: DataFrame, trees: int = TREES) -> DataFrame:
         if depth < DEPTH:
             nodes = _branch(large.join(sets, "set_id").select("node", "set_id", "minima"))
         else:
-            least = large.groupBy("node").agg(F.min("set_id").alias("b"))
-            found.append(large.join(least, "node").select(F.col("set_id").alias("a"), "b"))
+            found.append(large.select(F.col("set_id").alias("a"), "b"))
     links = found[0]
     for more in found[1:]:
         links = links.unionByName(more)
