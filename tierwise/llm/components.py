@@ -15,9 +15,10 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     small star those below it and the node itself.
     """
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if large else edges
-    # Written, so that Spark can split the neighbours of a hub in the join.
-    least = materialised(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root")), "least")
-    moved = both.join(least, "a").filter(F.col("b") > F.col("a") if large else F.lit(True)).select(
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
+    # Reversed keys make both sides shuffle anew, and Spark can split the neighbours of a hub; it can't
+    # if one side comes straight from the aggregate.
+    moved = both.join(least.withColumnRenamed("a", "of"), F.reverse("a") == F.reverse("of")).filter(F.col("b") > F.col("a") if large else F.lit(True)).select(
         F.col("b").alias("a"), F.col("root").alias("b"))
     if not large:
         moved = moved.unionByName(least.select("a", F.col("root").alias("b")))
@@ -33,9 +34,9 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = materialised(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                          .filter("a > b").distinct(), "links")
-    before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        # Done when each node hangs on one other, and that one on none.
+        several = edges.groupBy("a").count().filter("count > 1").select("a")
+        if several.unionByName(edges.select(F.col("b").alias("a")).join(edges.select("a"), "a", "left_semi")).isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before, edges = state, materialised(_star(_star(edges, True), False), "links")
+        edges = materialised(_star(_star(edges, True), False), "links")

@@ -138,7 +138,7 @@ def robustness(documents: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([doc_id], pa.int64()), *empty, pa.array([kind]), pa.array([text])],
                                           names)
 
-    first = materialised(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(
+    first = materialised(rows.repartitionByRange(parts, order[0]).sortWithinPartitions(*order).mapInArrow(
         run, f"{_COMPARED}, edge string, edge_text string"), "fingerprints")
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

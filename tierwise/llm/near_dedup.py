@@ -17,6 +17,7 @@ rest.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,13 @@ POSITIONS = 64
 TREES = 6
 BRANCHES = 2
 DEPTH = 4
-SMALL_NODE = 64
+SMALL_NODE = 256
 #: Share of equal minima from which a pair is proposed: 3.7 standard deviations below 0.75.
 PROPOSED = 0.55
+#: Shares of minima that a member of a large node has in common with the node's pivot: from the first it is
+#: tied to the pivot, from the second it is settled with it.
+TIED = 0.45
+SETTLED = 0.75
 #: Members of a group that one task confirms together.
 BLOCK = 512
 
@@ -144,31 +149,44 @@ def _compare_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["a", "b"])
 
 
+def _against_pivot(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How like each member of a node is to the node's pivot: the share of equal minima."""
+    for batch in batches:
+        own, pivot = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, POSITIONS)
+                      for c in ("minima", "pivot"))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("node", "set_id", "minima", "b")), pa.array((own == pivot).mean(axis=1))],
+            ["node", "set_id", "minima", "b", "alike"])
+
+
 def proposals(sets: DataFrame, trees: int = TREES) -> DataFrame:
     """Pairs ``(a, b)`` of set ids that connect all sets which may be similar.
 
-    ``sets`` holds ``set_id`` and ``minima``. A node that is still large after the last branching
-    has members that agree at every position of its path; they are all tied to one of them.
+    ``sets`` holds ``set_id`` and ``minima``. The members of a large node are first held against the one of
+    the smallest ``doc_id``, most likely the text that the others were made from. Those much like it are
+    done: whatever is similar to them is similar enough to it to be tied to it as well. So a group of near copies isn't branched over and over. What is left after the
+    last branching agrees at every position of its path and is tied together as a whole.
     """
-    found = []
-    nodes = _branch(sets, trees)
+    found, nodes = [], _branch(sets, trees)
     for depth in range(1, DEPTH + 1):
-        nodes = materialised(nodes, "nodes")
         # Written, so that Spark can split the large nodes when they are joined with their sizes.
         sizes = materialised(nodes.groupBy("node").agg(F.count("*").alias("count"), F.min("set_id").alias("b"))
                              .filter("count > 1"), "node-sizes")
-        small = nodes.join(sizes.filter(F.col("count") <= SMALL_NODE), "node").join(sets, "set_id")
-        found.append(small.select("node", "set_id", "minima").repartition("node").sortWithinPartitions("node", "set_id")
-                     .mapInArrow(_compare_nodes, "a binary, b binary"))
-        large = nodes.join(sizes.filter(F.col("count") > SMALL_NODE), "node")
-        if depth < DEPTH:
-            nodes = _branch(large.join(sets, "set_id").select("node", "set_id", "minima"))
-        else:
-            found.append(large.select(F.col("set_id").alias("a"), "b"))
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionByName(more)
-    return links
+        members = materialised(nodes.join(sizes, "node").join(sets, "set_id").select(
+            "node", "set_id", "minima", "count", "b"), "nodes")
+        found.append(members.filter(F.col("count") <= SMALL_NODE).select("node", "set_id", "minima").repartition("node")
+                     .sortWithinPartitions("node", "set_id").mapInArrow(_compare_nodes, "a binary, b binary"))
+        large = members.filter(F.col("count") > SMALL_NODE)
+        if sizes.filter(F.col("count") > SMALL_NODE).isEmpty():
+            break
+        pivots = large.filter("set_id = b").select("node", F.col("minima").alias("pivot"))
+        judged = materialised(large.join(pivots, "node").select("node", "set_id", "minima", "b", "pivot").mapInArrow(
+            _against_pivot, "node long, set_id binary, minima binary, b binary, alike double"), "large-nodes")
+        tied = judged if depth == DEPTH else judged.filter(F.col("alike") >= TIED)
+        found.append(tied.select(F.col("set_id").alias("a"), "b"))
+        left = judged.filter(F.col("alike") < SETTLED)
+        nodes, sets = _branch(left.select("node", "set_id", "minima")), left.select("set_id", "minima").distinct()
+    return reduce(DataFrame.unionByName, found)
 
 
 def _exact_roots(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -194,10 +212,10 @@ def _exact_roots(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return root
 
 
-def _confirm(documents: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+def _confirm(texts: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
     """Exact links ``(a, b)`` within each group of ``members``, found on the full texts.
 
-    ``members`` holds the keys of a group, ``set_id`` and the ``doc_id`` of one text with that set.
+    ``members`` holds the keys of a group and ``set_id``, ``texts`` a text for each set.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +225,7 @@ def _confirm(documents: DataFrame, members: DataFrame, keys: list[str]) -> DataF
                 found = shingles(words(*flat(part.column("text")), lower=True), SHINGLE)
                 full = np.flatnonzero(np.diff(found.first))
                 own = np.array(_set_ids(found.hash, found.first[full]) if len(full) else [], object)
-                asked = np.array(part.column("set_id").to_pylist(), object)[full]
+                asked = np.array([x[8:] for x in part.column("set_id").to_pylist()], object)[full]
                 # A doc_id may stand for several texts: only the one with this set belongs here.
                 for at in full[own == asked]:
                     parts.append((part.column("set_id")[int(at)].as_py(), found.hash[found.first[at]: found.first[at + 1]]))
@@ -221,8 +239,7 @@ def _confirm(documents: DataFrame, members: DataFrame, keys: list[str]) -> DataF
                 [pa.array([parts[i][0] for i in moved], pa.binary()), pa.array([parts[root[i]][0] for i in moved], pa.binary())],
                 ["a", "b"])
 
-    rows = documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
-    return rows.select(*keys, "set_id", "text").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+    return texts.join(members, "set_id").select(*keys, "set_id", "text").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
         run, "a binary, b binary")
 
 
@@ -239,8 +256,10 @@ def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     # The pivot is a member of every block, so what matches it is connected across blocks.
     dealt = members.withColumn("block", F.explode(F.when(
         F.col("pivot"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))))
-    links = materialised(_confirm(documents, dealt.select("family", "block", "set_id", "doc_id"), ["family", "block"]),
-                         "confirmed")
+    # The corpus is large and the members may be few or many: the join is the same at every size.
+    texts = materialised(documents.select(F.col("doc_id").cast("long"), "text").join(
+        members.select("doc_id", "set_id").hint("merge"), "doc_id").select("set_id", "text"), "texts")
+    links = materialised(_confirm(texts, dealt.select("family", "block", "set_id"), ["family", "block"]), "confirmed")
     # In families of several blocks, whatever is not connected with the pivot meets every block.
     wide = members.filter("blocks > 1")
     if wide.isEmpty():
@@ -253,11 +272,11 @@ def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
         return links
     parts = apart.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     asked = apart.join(parts, "family").select(
-        "family", "set_id", "doc_id", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("parts")).alias("part"),
+        "family", "set_id", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("parts")).alias("part"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     met = wide.join(parts, "family").select(
-        "family", "set_id", "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "block")
-    across = _confirm(documents, asked.unionByName(met).distinct(), ["family", "part", "block"])
+        "family", "set_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "block")
+    across = _confirm(texts, asked.unionByName(met).distinct(), ["family", "part", "block"])
     return links.unionByName(across)
 
 
@@ -271,14 +290,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     also if it repeats another.
     """
     rows = materialised(sketches(documents), "sketches")
-    sets = materialised(rows.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("minima").alias("minima")), "sets")
+    # Ids of sets start with their smallest doc_id, so the smallest set of a group names the group.
+    rank = F.coalesce("doc_id", F.lit((1 << 63) - 1)).bitwiseXOR(F.lit(-(1 << 63)))
+    sets = materialised(rows.filter("set_id is not null").groupBy(F.col("set_id").alias("content")).agg(
+        F.min("doc_id").alias("doc_id"), F.min("minima").alias("minima")).withColumn(
+        "set_id", F.concat(F.unhex(F.lpad(F.hex(rank), 16, "0")), "content")), "sets")
     roots = components(_links(documents, sets)).withColumnsRenamed({"node": "set_id"})
-    placed = sets.select("set_id", "doc_id").join(roots, "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id"))
-    least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    groups = placed.join(least, "root").select("set_id", "component_id")
-    return rows.join(groups, "set_id", "left").select(
+    first = F.conv(F.hex(F.substring("root", 1, 8)), 16, -10).cast("long").bitwiseXOR(F.lit(-(1 << 63)))
+    groups = sets.select("set_id", "content").join(roots, "set_id", "left").withColumn(
+        "root", F.coalesce("root", "set_id")).select("content", first.alias("component_id"))
+    return rows.join(groups, rows["set_id"] == groups["content"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 

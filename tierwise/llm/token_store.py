@@ -220,7 +220,7 @@ def write_ids(documents: DataFrame, tokenizer_file: str, vocabulary: int, folder
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    index = materialised(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(
+    index = materialised(rows.repartitionByRange(parts, order[0]).sortWithinPartitions(*order).mapInArrow(
         run, "doc_id long, file string, file_start long, n_tokens long"), "id-index")
     # One row per file: file names start with the number of the range.
     before = index.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
