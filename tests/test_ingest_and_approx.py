@@ -13,7 +13,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from tiering_tables import data_root
 from tierwise.config import MOUNT_PREFIX
 from tierwise.operators.throttle import throttle
 from tierwise.plans import ingest, queue, reports

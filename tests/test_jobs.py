@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag, data_root
+from tiering_tables import bag, data_root
 from tierwise.config import DEFAULT_NOW
 from tierwise.operators import fold as fold_ops
 from tierwise.operators import ingest as ingest_ops
@@ -37,7 +37,7 @@ def test_fold_consumes_by_watermark_and_rerun_is_stable(spark, base, tmp_path):
     expected = fold_ops.fold(log, read_table(spark, base, "file_metadata"), DEFAULT_NOW).state
     assert bag(store.read().select(*CORE_COLUMNS).collect()) == bag(expected.select(*CORE_COLUMNS).collect())
     # A failed run leaves an uncommitted version behind; the rerun rewrites it identically.
-    store.read(1).write.mode("overwrite").parquet(store.state_path(2))
+    store.read(1).write.mode("overwrite").parquet(f"{store.root}/state/v=00000002-unfinished")
     assert store.latest().version == 1
 
 

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import bag, data_root, norm
+from tiering_tables import bag, data_root, norm
 from sequential_results import CORE, apply_one_at_a_time
 from tierwise.operators import results as ops
 from tierwise.schemas import FILE_METADATA, MIGRATION_RESULTS

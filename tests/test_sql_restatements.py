@@ -11,7 +11,7 @@ import inspect
 
 import pytest
 
-from conftest import bag, duck
+from tiering_tables import bag, duck
 
 MODULES = ["tierwise.plans.fold", "tierwise.plans.policy", "tierwise.plans.queue",
            "tierwise.plans.reports", "tierwise.plans.ingest", "tierwise.plans.deletes",
@@ -36,7 +36,7 @@ def _pairs():
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, fn, sql, folder):
     import os
-    from conftest import data_root
+    from tiering_tables import data_root
     base = os.path.join(data_root(), folder)
     df = fn(spark, base)
     con = duck(base)

@@ -93,8 +93,16 @@ def decode_name(raw) -> Column:
     """
     c = F.col(raw) if isinstance(raw, str) else raw
     head = F.substring(c, 1, NAME_LIMIT_BYTES)
-    return F.when(F.is_valid_utf8(head), F.decode(head, "UTF-8")).otherwise(
-        F.regexp_replace(F.make_valid_utf8(head), "\\x{FFFD}", ""))
+    # Spark puts U+FFFD for invalid bytes. A U+FFFD that the name has itself is spelled with two
+    # noncharacters meanwhile, and so is the first of these.
+    spelled = ((b"\xef\xb7\x90", b"\xef\xb7\x90\xef\xb7\x91"), (b"\xef\xbf\xbd", b"\xef\xb7\x90\xef\xb7\x92"))
+    name = F.decode(head, "ISO-8859-1")
+    for plain, safe in spelled:
+        name = F.replace(name, F.lit(plain.decode("latin-1")), F.lit(safe.decode("latin-1")))
+    name = F.replace(F.make_valid_utf8(F.encode(name, "ISO-8859-1")), F.lit("\ufffd"), F.lit(""))
+    for plain, safe in reversed(spelled):
+        name = F.replace(name, F.lit(safe.decode()), F.lit(plain.decode()))
+    return F.when(F.is_valid_utf8(head), F.decode(head, "UTF-8")).otherwise(name)
 
 
 _KEY_TYPE = "DECIMAL(38,0)"

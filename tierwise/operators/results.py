@@ -99,7 +99,7 @@ def _resolve(pending: DataFrame, done: DataFrame, ptr: str, cols: list[str]) ->
         # each round's links are computed once; the rest of the round reads them back
         new = step.select("rid", *[F.col(f"_{c}").alias(c) for c in cols]).checkpoint(eager=True)
         if new.isEmpty():
-            break
+            raise ValueError("some migration results refer to no earlier result")
         pending = pending.join(new.select("rid"), "rid", "left_anti").checkpoint(eager=True)
         resolved = resolved.unionByName(new)
     return resolved

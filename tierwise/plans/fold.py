@@ -267,7 +267,7 @@ def log_after_watermark(spark: SparkSession, base_dir: str, watermark: int | Non
     if watermark is not None:
         return log.filter(F.col("id") > F.lit(watermark))
     wm = log.filter(F.col("access_time") < lit_ts(before)).agg(F.max("id")).scalar()
-    return log.filter(F.col("id") > wm)
+    return log.filter(F.col("id") > F.coalesce(wm, F.lit(-(1 << 63))))  # nothing was folded: all rows are left
 
 
 def run_fold(spark: SparkSession, store: SnapshotStore, log: DataFrame, now: _dt.datetime,

@@ -13,7 +13,7 @@ from tierwise.plans.fold import DEFAULT_PROBE_PATH
 from tierwise.functions.columns import lit_ts
 from tierwise.schemas import POOL_STATISTICS, TABLES
 from tierwise.session import run_dir
-from tierwise.sources.tables import read_table
+from tierwise.sources.tables import read_if_there, read_table
 
 _NOW_SQL = "TIMESTAMPTZ '2026-03-01 12:00:00+00'"
 
@@ -225,10 +225,11 @@ def pool_stats(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_N
 
 def refresh_pool_statistics(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,
                             history_dir: str | None = None) -> DataFrame:
-    """Append a per-pool snapshot to the statistics history and return the appended rows."""
+    """Append a per-pool snapshot to the statistics history and return it; a rerun at one ``now`` adds nothing."""
     out = history_dir or run_dir(spark, "pool_statistics")
     stats = ops.pool_statistics(_meta(spark, base_dir), now)
-    stats.write.mode("append").parquet(out)
+    stats.join(read_if_there(spark, out, POOL_STATISTICS).select("as_of").distinct(), "as_of", "left_anti") \
+        .select(*POOL_STATISTICS.names).write.mode("append").parquet(out)
     return spark.read.schema(POOL_STATISTICS).parquet(out).filter(F.col("as_of") == lit_ts(now))
 
 

@@ -11,7 +11,7 @@ from tierwise.operators import results as ops
 from tierwise.plans.store import Commit, SnapshotStore
 from tierwise.schemas import CORE_COLUMNS, METADATA_COLUMNS, MIGRATION_RESULTS
 from tierwise.session import shared_dir
-from tierwise.sources.tables import read_table
+from tierwise.sources.tables import read_if_there, read_table
 
 _DISTINCT = "(SELECT DISTINCT * FROM migration_results)"
 
@@ -203,11 +203,7 @@ def run_apply_results(spark: SparkSession, store: SnapshotStore, results: DataFr
     """
     shared_dir(spark)
     ledger = f"{store.root}/applied_results"
-    try:
-        done = spark.read.schema("result_id long").parquet(ledger)
-        results = results.join(done, "result_id", "left_anti")
-    except Exception:  # no result applied yet
-        pass
+    results = results.join(read_if_there(spark, ledger, "result_id long"), "result_id", "left_anti")
     batch = ops.distinct_results(results).select(*MIGRATION_RESULTS.names)
     staged = f"{store.root}/_results_batch"
     batch.write.mode("overwrite").parquet(staged)

@@ -2,22 +2,27 @@
 
 Layout under a root folder (any Hadoop file system):
 
-* ``state/v=<N>/`` - the complete file state after run N;
-* ``_commits/`` - one small JSON record per committed run: version, the
-  access-log id watermark the state includes, and the evaluation time.
-
-A run writes its snapshot first and appends its commit record last, so a
-reader never sees a half-written version: versions without a commit record
-are ignored and simply rewritten by the next attempt. Writers never
-overwrite the version they read, which also cuts the lineage of iterative
-jobs (each cycle reads back a written table).
+* ``state/v=<N>-<attempt>/`` - the complete file state after run N;
+* ``_commits/<N>.json`` - one small record per committed run: version, folder
+  of the state, the access-log id watermark that it includes, the evaluation
+  time, and which batch of which source it applied.
+
+A run writes its snapshot to a folder of its own first and its commit record
+last, so a reader never sees a half-written version. Several jobs may write:
+a version's record can be created only once, and the job that comes second
+applies its change to the newer state (:meth:`SnapshotStore.update`). Every
+source skips only the batches that it has committed itself.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,14 +34,22 @@ _COMMIT = T.StructType([
     T.StructField("watermark", T.LongType()),
     T.StructField("now", T.TimestampType()),
     T.StructField("label", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 
+class CommitConflict(Exception):
+    """Another job has committed the version."""
+
+
 @dataclass
 class Commit:
     version: int
     watermark: int | None
     now: _dt.datetime | None
+    path: str
 
 
 class SnapshotStore:
@@ -47,9 +60,6 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def state_path(self, version: int) -> str:
-        return f"{self.root}/state/v={version:08d}"
-
     @property
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
@@ -57,7 +67,9 @@ class SnapshotStore:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(_COMMIT).json(self.commits_path)
-        except Exception:  # no commit yet: the folder does not exist
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], _COMMIT)
 
     def latest(self) -> Commit | None:
@@ -66,28 +78,74 @@ class SnapshotStore:
         if not row:
             return None
         r = row[0]
-        return Commit(r["version"], r["watermark"], r["now"])
+        return Commit(r["version"], r["watermark"], r["now"], r["path"])
 
     def read(self, version: int | None = None) -> DataFrame:
         """The state of ``version`` (default: the latest committed one)."""
         if version is None:
-            c = self.latest()
-            if c is None:
-                raise FileNotFoundError(f"no committed snapshot under {self.root}")
-            version = c.version
-        return self.spark.read.schema(self.schema).parquet(self.state_path(version))
+            found = self.latest()
+            path = found.path if found else None
+        else:
+            path = next((r["path"] for r in self.commits().filter(F.col("version") == version).collect()), None)
+        if path is None:
+            raise FileNotFoundError(f"no committed snapshot under {self.root}")
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def write(self, state: DataFrame, version: int, watermark: int | None,
-              now: _dt.datetime | None, label: str = "") -> Commit:
-        """Write ``state`` as ``version`` and commit it."""
+              now: _dt.datetime | None, label: str = "", source: str | None = None,
+              batch: int | None = None) -> Commit:
+        """Write ``state`` as ``version`` and commit it; raises :class:`CommitConflict` if it exists."""
         cols = [f.name for f in self.schema.fields]
         present = set(state.columns)
         out = state.select(*[F.col(c) if c in present else F.lit(None).cast(self.schema[c].dataType).alias(c)
                              for c in cols])
-        out.write.mode("overwrite").parquet(self.state_path(version))
-        record = self.spark.createDataFrame([(version, watermark, now, label)], _COMMIT)
-        record.coalesce(1).write.mode("append").json(self.commits_path)
-        return Commit(version, watermark, now)
+        path = f"{self.root}/state/v={version:08d}-{uuid.uuid4().hex[:12]}"
+        out.write.parquet(path)
+        record = self.spark.createDataFrame([(version, watermark, now, label, path, source, batch)], _COMMIT)
+        self._publish(record.select(F.to_json(F.struct("*"))).first()[0], version)
+        return Commit(version, watermark, now, path)
+
+    def _publish(self, record: str, version: int) -> None:
+        """Create the commit record of ``version``: written under another name, then renamed unless it exists."""
+        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
+        hadoop = jvm.org.apache.hadoop.fs
+        final = hadoop.Path(f"{self.commits_path}/{version:08d}.json")
+        draft = hadoop.Path(f"{self.commits_path}/_{uuid.uuid4().hex}")
+        files = final.getFileSystem(conf)
+        stream = files.create(draft)
+        stream.write(bytearray(record.encode()))
+        stream.close()
+        context = hadoop.FileContext.getFileContext(final.makeQualified(files.getUri(), files.getWorkingDirectory()).toUri(), conf)
+        try:
+            context.rename(draft, final, self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+        except Py4JJavaError as error:
+            files.delete(draft, False)
+            if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                raise CommitConflict(f"version {version} is committed") from None
+            raise
+
+    def applied(self, source: str) -> int:
+        """The last batch of ``source`` that was committed, or -1."""
+        last = self.commits().filter(F.col("source") == source).agg(F.max("batch")).first()[0]
+        return -1 if last is None else last
+
+    def update(self, change: Callable[[DataFrame, Commit], tuple[DataFrame, int | None]], now: _dt.datetime | None,
+               source: str, batch: int, label: str = "") -> Commit | None:
+        """Apply ``change`` to the latest state and commit the result as batch ``batch`` of ``source``.
+
+        ``change`` takes the state and its commit and returns the new state and watermark. It is called
+        again if another job commits meanwhile. A batch that this source has committed is skipped.
+        """
+        while self.applied(source) < batch:
+            base = self.latest()
+            state, watermark = change(self.read(base.version), base)
+            if base.watermark is not None:
+                watermark = base.watermark if watermark is None else max(watermark, base.watermark)
+            try:
+                return self.write(state, base.version + 1, watermark, now, label, source, batch)
+            except CommitConflict:
+                continue
+        return None
 
     def initialise(self, state: DataFrame, watermark: int | None = None, now=None) -> Commit:
         """Seed the store with version 0."""

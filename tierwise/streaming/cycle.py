@@ -3,11 +3,12 @@
 The appended access log is read as a stream; every micro-batch (one per
 trigger interval, 60 seconds by default) folds its rows into the latest
 committed state and, unless the mode is 'off', runs the policy on the
-folded state, committing one new version per batch. The version of a
-batch is derived from its batch id, so a batch replayed after a failure
-rewrites exactly the version it wrote before, and a batch whose version is
-already committed is skipped. A final ``availableNow`` run drains what is
-left at shutdown.
+folded state, committing one new version per batch. A batch that was
+committed before a restart is skipped; other jobs may write to the store at
+the same time. A final ``availableNow`` run drains what is left at shutdown.
+
+Without new log rows there is no batch, but idle files must still be demoted:
+:func:`start_policy` runs the policy on a timer.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from tierwise.config import DEFAULT, TieringConfig
 from tierwise.operators import fold as fold_ops
 from tierwise.operators import policy as policy_ops
 from tierwise.operators.deletes import kept_deletions, remaining_log
-from tierwise.plans.store import SnapshotStore
+from tierwise.plans.store import Commit, SnapshotStore
 from tierwise.schemas import DELETE_EVENTS
 from tierwise.sources.feeds import access_log_stream
+from tierwise.sources.tables import read_if_there
 
 
 def wall_clock(_batch_id: int) -> _dt.datetime:
@@ -37,23 +39,17 @@ def cycle_batch(spark: SparkSession, store: SnapshotStore, mode: str, clock: Cal
                 cfg: TieringConfig = DEFAULT, tombstones: str | None = None):
     """The foreachBatch function of the loop."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        base = store.latest()
-        version = batch_id + 1
-        if base.version >= version:
-            return  # this batch was committed before a restart
         now = clock(batch_id)
-        rows = batch
-        if tombstones is not None:
-            try:
-                dead = spark.read.schema(DELETE_EVENTS).parquet(tombstones)
-                rows = remaining_log(rows, kept_deletions(dead))
-            except Exception:  # no deletion recorded yet
-                pass
-        state = fold_ops.fold(rows, store.read(base.version), now, cfg).state
-        if mode != "off":
-            state = policy_ops.policy(state, mode, now, cfg).drop("action")
         top = batch.agg(F.max("id")).collect()[0][0]
-        store.write(state, version, top if top is not None else base.watermark, now, f"cycle {mode}")
+
+        def change(state: DataFrame, _base: Commit) -> tuple[DataFrame, int | None]:
+            rows = batch
+            if tombstones is not None:
+                rows = remaining_log(rows, kept_deletions(read_if_there(spark, tombstones, DELETE_EVENTS)))
+            state = fold_ops.fold(rows, state, now, cfg).state
+            return (state if mode == "off" else policy_ops.policy(state, mode, now, cfg).drop("action")), top
+
+        store.update(change, now, "fold", batch_id, f"cycle {mode}")
     return run
 
 
@@ -71,3 +67,17 @@ def start_cycle(spark: SparkSession, log_dir: str, store: SnapshotStore, checkpo
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def start_policy(spark: SparkSession, store: SnapshotStore, checkpoint: str, mode: str = "time",
+                 clock: Callable[[int], _dt.datetime] = wall_clock, interval: str = "60 seconds",
+                 cfg: TieringConfig = DEFAULT) -> StreamingQuery:
+    """Run the policy on the latest state once per ``interval``, whether or not files are accessed."""
+    def run(_tick: DataFrame, batch_id: int) -> None:
+        now = clock(batch_id)
+        store.update(lambda state, base: (policy_ops.policy(state, mode, now, cfg).drop("action"), base.watermark),
+                     now, "policy", batch_id, f"policy {mode}")
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return (ticks.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=interval).start())

@@ -22,8 +22,7 @@ from tierwise.sources.feeds import delete_event_stream
 
 def delete_batch(spark: SparkSession, store: SnapshotStore, log_dir: str, tombstones: str, outcomes: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        marker = f"deletes {batch_id}"
-        if store.commits().filter(F.col("label") == marker).limit(1).count():
+        if store.applied("deletes") >= batch_id:
             return  # committed before a restart
         kept = ops.kept_deletions(batch)
         kept.select(*DELETE_EVENTS.names).write.mode("overwrite").parquet(f"{tombstones}/batch={batch_id}")
@@ -38,7 +37,8 @@ def delete_batch(spark: SparkSession, store: SnapshotStore, log_dir: str, tombst
             log = ops.remaining_log(log, earlier)
         result = ops.deletion_outcomes(kept, state, log).withColumn("batch", F.lit(batch_id))
         result.write.mode("overwrite").parquet(f"{outcomes}/batch={batch_id}")
-        store.write(ops.remaining_metadata(state, kept), base.version + 1, base.watermark, base.now, marker)
+        store.update(lambda now_state, now_base: (ops.remaining_metadata(now_state, kept), now_base.watermark), base.now,
+                     "deletes", batch_id, f"deletes {batch_id}")
     return run
 
 

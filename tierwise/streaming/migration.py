@@ -4,7 +4,8 @@ The movers report outcomes into a results feed. Every trigger (30 seconds
 by default) the new results are merged into the latest committed state,
 their pending history rows are closed, and the worker claims its next
 batch of marked files, skipping files held by other workers' live leases.
-An idle poll (no new results) still claims, so queued work is picked up.
+Without new results there is no batch; a worker then claims with
+``tierwise.plans.queue.claim_batch``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierwise.config import DEFAULT, TieringConfig
 from tierwise.operators import queue as queue_ops
 from tierwise.operators import results as results_ops
-from tierwise.plans.store import SnapshotStore
+from tierwise.plans.store import Commit, SnapshotStore
 from tierwise.schemas import MIGRATION_CLAIMS, MIGRATION_HISTORY, MIGRATION_RESULTS
 from tierwise.streaming.cycle import wall_clock
 
@@ -34,9 +35,9 @@ def poll_batch(spark: SparkSession, store: SnapshotStore, work_dir: str, worker:
     """
     def run(results: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        base = store.latest()
-        if base.version >= version:
+        if store.applied("results") >= batch_id:
             return  # committed before a restart
+        base = store.latest()
         now = clock(batch_id)
         batch = results_ops.distinct_results(results)
         state = results_ops.apply_results(store.read(base.version), batch, "RFOI", cfg)
@@ -56,7 +57,14 @@ def poll_batch(spark: SparkSession, store: SnapshotStore, work_dir: str, worker:
             F.lit(None).cast("timestamp").alias("completed_at"), F.lit(None).cast("string").alias("error_message"),
             F.lit(None).cast("int").alias("duration_ms"))
         closed.unionByName(pending).write.mode("overwrite").parquet(f"{work_dir}/history/v={version}")
-        store.write(state, version, base.watermark, now, "results and claims")
+        first = base.version
+
+        def change(latest: DataFrame, latest_base: Commit) -> tuple[DataFrame, int | None]:
+            # Another job may have committed since: its state takes the results as well.
+            merged = state if latest_base.version == first else results_ops.apply_results(latest, batch, "RFOI", cfg)
+            return merged, latest_base.watermark
+
+        store.update(change, now, "results", batch_id, "results and claims")
     return run
 
 
