@@ -240,7 +240,7 @@ def convert(arcs: DataFrame) -> DataFrame:
     ``arcs`` has a row per file with ``path`` and ``content``, as the source ``binaryFile`` gives it.
     ``refers_to_number`` is the number of the capture that a revisit refers to.
     """
-    records = read_warcs(write_warcs(captures(arcs), run_dir(arcs.sparkSession, "warc")))
+    records = materialised(read_warcs(write_warcs(captures(arcs), run_dir(arcs.sparkSession, "warc"))), "warc-records")
     targets = records.filter("record_type != 'revisit'").select(
         F.col("record_id").alias("refers_to"), F.col("number").alias("refers_to_number"))
     again = records.filter("record_type = 'revisit'").join(targets, "refers_to", "left")
