@@ -14,7 +14,7 @@ from tierwise.config import DEFAULT_NOW
 from tierwise.operators import fold as fold_ops
 from tierwise.operators import ingest as ingest_ops
 from tierwise.operators import policy as policy_ops
-from tierwise.plans import fold, ingest, policy, queue
+from tierwise.plans import fold, ingest, policy, queue, reports
 from tierwise.plans.store import SnapshotStore
 from tierwise.schemas import ACCESS_LOG, CORE_COLUMNS
 from tierwise.sources.tables import read_table
@@ -115,3 +115,20 @@ def test_replay_equals_cycles_one_at_a_time(spark, base, tmp_path):
         state = spark.createDataFrame(state.collect(), state.schema)
     assert bag(got.select(*CORE_COLUMNS).collect()) == bag(state.select(*CORE_COLUMNS).collect())
     assert store.latest().version == 3
+
+
+def test_statistics_history_has_every_cycle_of_the_replay(spark, base, tmp_path):
+    history = str(tmp_path / "history")
+    got = reports.pool_statistics_history(spark, base, cycles=2, history_dir=history)
+    store = SnapshotStore(spark, str(tmp_path / "replay"))
+    policy.replay_cycles(spark, read_table(spark, base, "access_log"), read_table(spark, base, "file_metadata"), store,
+                         policy.REPLAY_START, 2)
+    want = []
+    for k in (1, 2):
+        now = policy.REPLAY_START + dt.timedelta(hours=k)
+        files = {}
+        for r in store.read(k).collect():
+            files.setdefault(r.current_pool, []).append(r)
+        want += [(now, pool, len(rows), sum(r.size_bytes or 0 for r in rows)) for pool, rows in files.items()]
+    assert bag(got.drop("avg_age_minutes").collect()) == bag(want)
+    assert bag(spark.read.parquet(history).select(*got.columns).collect()) == bag(got.collect())

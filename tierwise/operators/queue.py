@@ -56,6 +56,15 @@ def claim(state: DataFrame, claims: DataFrame, worker: str, now: _dt.datetime, n
         lit_ts(now).alias("claimed_at"), lease_end.alias("lease_until"))
 
 
+def pending_history(claimed: DataFrame) -> DataFrame:
+    """The open history row of every claimed file."""
+    return claimed.select(
+        F.xxhash64("inode", "worker_id", "claimed_at", F.lit("pending")).alias("history_id"), "inode",
+        F.lit("pending").alias("status"), "target_pool", "worker_id", F.col("claimed_at").alias("started_at"),
+        F.lit(None).cast("timestamp").alias("completed_at"), F.lit(None).cast("string").alias("error_message"),
+        F.lit(None).cast("int").alias("duration_ms"))
+
+
 def lease_conflicts(claims: DataFrame, bucket_us: int = 10 * 60_000_000) -> DataFrame:
     """Pairs of overlapping leases on one inode held by different workers.
 

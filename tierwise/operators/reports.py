@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.config import DEFAULT, MOUNT_PREFIX, TieringConfig
-from tierwise.functions.columns import age_us, lit_ts, strip_mount, tier_of
+from tierwise.functions.columns import age_us, epoch_us, lit_ts, strip_mount, tier_of
+from tierwise.operators.fold import due_flag, foldable
 from tierwise.operators.ordering import global_position, top_k
 
 _MICROS_PER_MINUTE = 60_000_000
@@ -58,6 +59,47 @@ def pool_distribution(state: DataFrame) -> DataFrame:
         F.max("last_access").alias("latest_access"))
 
 
+def evaluation_backlog(state: DataFrame, now: _dt.datetime, cfg: TieringConfig = DEFAULT) -> DataFrame:
+    """Per pool: unmarked files due for evaluation and the minutes that the longest due one has waited.
+
+    Files in slower pools that were accessed are due since their last access, others since the
+    evaluation window ended. Every configured pool has a row.
+    """
+    accessed = F.col("current_pool").isin(cfg.warm_pool, cfg.cold_pool) & (F.col("access_freq") > 0)
+    waited = F.when(accessed, age_us(now, "last_access")).otherwise(
+        age_us(now, F.coalesce(F.col("last_evaluation_time"), F.col("creation_time"))) - F.lit(cfg.eval_window_us))
+    due = state.filter(due_flag(now, cfg)).groupBy(F.col("current_pool").alias("pool")).agg(
+        F.count(F.lit(1)).alias("due_files"), F.max(waited).alias("waited"))
+    pools = state.sparkSession.createDataFrame([(p,) for p in (cfg.data_pool, cfg.warm_pool, cfg.cold_pool)], "pool string")
+    return pools.join(due, "pool", "left").select(
+        "pool", F.coalesce("due_files", F.lit(0)).cast("bigint").alias("due_files"),
+        (F.col("waited") / F.lit(float(_MICROS_PER_MINUTE))).alias("max_overdue_minutes"))
+
+
+def reaccess_curve(log: DataFrame, bucket_us: int = 3_600_000_000) -> DataFrame:
+    """For every idle time in whole minutes: how many idle spells last that long, and how many of them end.
+
+    Each access starts a spell that lasts until the file's next access or, after its last one, until
+    the end of the log. Accesses are put in order within (inode, time bucket), so a busy file is spread
+    over many tasks; spells across buckets come from each bucket's first and last access. The sums over
+    the curve run in one task, over at most one row per minute that the log spans.
+    """
+    rows = foldable(log).select("id", "inode", "access_time").dropDuplicates(["id"]).select(
+        "inode", epoch_us("access_time").alias("t")).withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_us)))
+    within = rows.withColumn("next", F.lead("t").over(Window.partitionBy("inode", "bucket").orderBy("t"))).filter(
+        "next is not null").select("t", "next")
+    ends = rows.groupBy("inode", "bucket").agg(F.min("t").alias("first"), F.max("t").alias("t"))
+    across = ends.select("t", F.lead("first").over(Window.partitionBy("inode").orderBy("bucket")).alias("next"))
+    end = foldable(log).agg(F.max(epoch_us("access_time"))).scalar()
+    spells = within.unionByName(across).groupBy(
+        F.floor((F.coalesce("next", end) - F.col("t")) / F.lit(_MICROS_PER_MINUTE)).alias("idle_minutes")).agg(
+        F.count(F.lit(1)).alias("spells"), F.count("next").alias("ended"))
+    longer = Window.orderBy(F.col("idle_minutes").desc())
+    return spells.select("idle_minutes", F.sum("spells").over(longer).alias("idle_spells"),
+                         F.sum("ended").over(longer).alias("resumed")).withColumn(
+        "reaccess_share", F.col("resumed") / F.col("idle_spells"))
+
+
 def files_per_pool(state: DataFrame) -> DataFrame:
     return state.groupBy("current_pool").agg(F.count(F.lit(1)).alias("files"))
 

@@ -35,6 +35,8 @@ SELECT event_id, syscall, uid, raw_path, deleted_at,
 FROM seq s
 """
 
+DELETION_OUTCOMES_SQL = f"SELECT event_id, raw_path, deleted_at, in_metadata, in_log FROM ({INGEST_DELETE_EVENTS_SQL})"
+
 DELETE_NORMALISED_MATCHES_SQL = f"""
 WITH {_KEPT_SQL},
 d AS (SELECT event_id, raw_path,
@@ -68,6 +70,11 @@ def ingest_delete_events(spark: SparkSession, base_dir: str) -> DataFrame:
                                  read_table(spark, base_dir, "access_log"))
 
 
+def deletion_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which deletions hit a tracked file or logged accesses, to see what the deletion feed is worth."""
+    return ingest_delete_events(spark, base_dir).select("event_id", "raw_path", "deleted_at", "in_metadata", "in_log")
+
+
 def delete_normalised_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tracked files each deletion hits with the mount prefix stripped."""
     return ops.normalised_matches(_kept(spark, base_dir), read_table(spark, base_dir, "file_metadata"))

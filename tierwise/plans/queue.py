@@ -101,20 +101,17 @@ def claim_batch(spark: SparkSession, state: DataFrame, claims: DataFrame, ledger
     """Claim a batch for ``worker`` and record it.
 
     The claims are appended to the claim ledger and one pending history row
-    per claimed file is appended to the history; the claimed batch is read
-    back from the ledger, so what is returned is what was recorded.
+    per claimed file is appended to the history. Every claim has a folder of
+    its own, from which the returned batch is read back.
     """
     claimed = ops.claim(state, claims, worker, now, batch_size, cfg)
-    claimed.write.mode("overwrite").parquet(f"{ledger_dir}/_batch")
-    batch = spark.read.parquet(f"{ledger_dir}/_batch")
+    own = f"{run_dir(spark, 'claimed')}/batch"
+    claimed.write.parquet(own)
+    batch = spark.read.schema(claimed.schema).parquet(own)
     claim_rows = batch.select(F.xxhash64("inode", "worker_id", "claimed_at").alias("claim_id"), "inode",
                               "worker_id", "claimed_at", "lease_until")
     claim_rows.select(*MIGRATION_CLAIMS.names).write.mode("append").parquet(f"{ledger_dir}/claims")
-    history = batch.select(F.xxhash64("inode", "worker_id", "claimed_at", F.lit("pending")).alias("history_id"),
-                           "inode", F.lit("pending").alias("status"), "target_pool", "worker_id",
-                           F.col("claimed_at").alias("started_at"), F.lit(None).cast("timestamp").alias("completed_at"),
-                           F.lit(None).cast("string").alias("error_message"), F.lit(None).cast("int").alias("duration_ms"))
-    history.select(*MIGRATION_HISTORY.names).write.mode("append").parquet(history_dir)
+    ops.pending_history(batch).select(*MIGRATION_HISTORY.names).write.mode("append").parquet(history_dir)
     return batch
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tierwise.config import DEFAULT, DEFAULT_NOW, WARM_POOL, TieringConfig
 from tierwise.operators import reports as ops
 from tierwise.plans.fold import DEFAULT_PROBE_PATH
+from tierwise.plans.policy import REPLAY_START, replay_cycles
+from tierwise.plans.store import SnapshotStore
 from tierwise.functions.columns import lit_ts
 from tierwise.schemas import POOL_STATISTICS, TABLES
 from tierwise.session import run_dir
@@ -17,6 +19,30 @@ from tierwise.sources.tables import read_if_there, read_table
 
 _NOW_SQL = "TIMESTAMPTZ '2026-03-01 12:00:00+00'"
 
+EVALUATION_BACKLOG_SQL = f"""
+WITH f AS (
+  SELECT current_pool AS pool, CASE
+    WHEN current_pool <> 'tierfs.pool.data' AND access_freq > 0 THEN last_access
+    WHEN current_pool = 'tierfs.pool.data' OR (current_pool = 'tierfs.pool.warm' AND access_freq = 0)
+      THEN coalesce(last_evaluation_time, creation_time) + INTERVAL 3 MINUTE END AS due,
+    current_pool <> 'tierfs.pool.data' AND access_freq > 0 AS at_once
+  FROM file_metadata WHERE NOT needs_migration)
+SELECT p.pool, count(f.due) AS due_files, max(epoch_us({_NOW_SQL}) - epoch_us(f.due)) / 60e6 AS max_overdue_minutes
+FROM (VALUES ('tierfs.pool.data'), ('tierfs.pool.warm'), ('tierfs.pool.cold')) p(pool)
+LEFT JOIN f ON f.pool = p.pool AND (f.at_once OR f.due <= {_NOW_SQL})
+GROUP BY p.pool
+"""
+
+REACCESS_CURVE_SQL = """
+WITH a AS (SELECT DISTINCT ON (id) inode, epoch_us(access_time) AS t FROM access_log
+           WHERE uid <> 0 AND NOT starts_with(string_split(path, '/')[-1], '.')),
+s AS (SELECT t, lead(t) OVER (PARTITION BY inode ORDER BY t) AS n FROM a),
+m AS (SELECT (coalesce(n, (SELECT max(t) FROM a)) - t) // 60000000 AS idle_minutes, n FROM s)
+SELECT d.idle_minutes, count(*) AS idle_spells, count(m.n) AS resumed, count(m.n) / count(*) AS reaccess_share
+FROM (SELECT DISTINCT idle_minutes FROM m) d JOIN m ON m.idle_minutes >= d.idle_minutes
+GROUP BY d.idle_minutes
+"""
+
 TRACKED_FILES_SQL = """
 SELECT inode, path, string_split(current_pool, '.')[-1] AS tier, score, last_access,
        row_number() OVER (ORDER BY last_access DESC, inode ASC) AS rank
@@ -223,13 +249,42 @@ def pool_stats(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_N
     return ops.pool_stats(_meta(spark, base_dir), now)
 
 
+def append_statistics(spark: SparkSession, state: DataFrame, now: _dt.datetime, history_dir: str) -> None:
+    """Append the statistics of ``state`` to the history, unless it has some for ``now``."""
+    known = read_if_there(spark, history_dir, POOL_STATISTICS).select("as_of").distinct()
+    ops.pool_statistics(state, now).join(known, "as_of", "left_anti").select(*POOL_STATISTICS.names) \
+        .write.mode("append").parquet(history_dir)
+
+
+def pool_statistics_history(spark: SparkSession, base_dir: str, cycles: int = 12,
+                            start: _dt.datetime = REPLAY_START, history_dir: str | None = None,
+                            cfg: TieringConfig = DEFAULT) -> DataFrame:
+    """How pool sizes and idle ages develop: the statistics after every hourly cycle of a replayed log."""
+    out = history_dir or run_dir(spark, "pool_statistics")
+    store = SnapshotStore(spark, run_dir(spark, "replay"))
+    replay_cycles(spark, read_table(spark, base_dir, "access_log"), _meta(spark, base_dir), store, start, cycles, cfg=cfg)
+    for k in range(1, cycles + 1):
+        append_statistics(spark, store.read(k), start + k * _dt.timedelta(hours=1), out)
+    return spark.read.schema(POOL_STATISTICS).parquet(out).select(
+        "as_of", "pool_name", "file_count", "total_bytes", "avg_age_minutes")
+
+
+def evaluation_backlog(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,
+                       cfg: TieringConfig = DEFAULT) -> DataFrame:
+    """Files due for evaluation per pool, to see whether the fold keeps up."""
+    return ops.evaluation_backlog(_meta(spark, base_dir), now, cfg)
+
+
+def reaccess_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely an idle file is to be read again, to choose the windows after which files move down."""
+    return ops.reaccess_curve(read_table(spark, base_dir, "access_log"))
+
+
 def refresh_pool_statistics(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,
                             history_dir: str | None = None) -> DataFrame:
     """Append a per-pool snapshot to the statistics history and return it; a rerun at one ``now`` adds nothing."""
     out = history_dir or run_dir(spark, "pool_statistics")
-    stats = ops.pool_statistics(_meta(spark, base_dir), now)
-    stats.join(read_if_there(spark, out, POOL_STATISTICS).select("as_of").distinct(), "as_of", "left_anti") \
-        .select(*POOL_STATISTICS.names).write.mode("append").parquet(out)
+    append_statistics(spark, _meta(spark, base_dir), now, out)
     return spark.read.schema(POOL_STATISTICS).parquet(out).filter(F.col("as_of") == lit_ts(now))
 
 

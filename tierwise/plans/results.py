@@ -11,7 +11,7 @@ from tierwise.operators import results as ops
 from tierwise.plans.store import Commit, SnapshotStore
 from tierwise.schemas import CORE_COLUMNS, METADATA_COLUMNS, MIGRATION_RESULTS
 from tierwise.session import shared_dir
-from tierwise.sources.tables import read_if_there, read_table
+from tierwise.sources.tables import read_table
 
 _DISTINCT = "(SELECT DISTINCT * FROM migration_results)"
 
@@ -194,28 +194,20 @@ def reset_doc_variant(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.reset_in_place_doc_variant(_meta(spark, base_dir).select(*CORE_COLUMNS), _results(spark, base_dir))
 
 
-def run_apply_results(spark: SparkSession, store: SnapshotStore, results: DataFrame, history_path: str,
-                      closed_history_path: str, now: _dt.datetime, cfg: TieringConfig = DEFAULT) -> Commit:
-    """Merge a batch of results into the latest state and close their history rows.
+def run_apply_results(spark: SparkSession, store: SnapshotStore, results: DataFrame, now: _dt.datetime,
+                      cfg: TieringConfig = DEFAULT, batch: int | None = None) -> Commit | None:
+    """Merge results into the latest state and close their rows in the store's migration history.
 
-    Result ids already applied are kept in a ledger beside the snapshots, so
-    a batch delivered again (also after a restart) changes nothing.
+    State, history and the ids of the applied results are committed together, so results delivered
+    again, in this batch or a later one, before or after a restart, change nothing.
     """
     shared_dir(spark)
-    ledger = f"{store.root}/applied_results"
-    results = results.join(read_if_there(spark, ledger, "result_id long"), "result_id", "left_anti")
-    batch = ops.distinct_results(results).select(*MIGRATION_RESULTS.names)
-    staged = f"{store.root}/_results_batch"
-    batch.write.mode("overwrite").parquet(staged)
-    batch = spark.read.schema(MIGRATION_RESULTS).parquet(staged)
-    base = store.latest()
-    state = store.read(base.version)
-    new_state = ops.apply_results(state, batch, "RFOI", cfg)
-    stamped = ops.stamp_updated(state, new_state, now)
-    out = new_state.drop("updated_at").join(stamped.select("inode", "updated_at"), "inode")
-    commit = store.write(out.select(*METADATA_COLUMNS), base.version + 1, base.watermark, now, "results")
-    history = spark.read.parquet(history_path)
-    ops.close_history(history, batch).write.mode("overwrite").parquet(closed_history_path)
-    batch.select("result_id").write.mode("append").parquet(ledger)
-    return commit
 
+    def change(state: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+        own = ops.distinct_results(fresh).select(*MIGRATION_RESULTS.names).checkpoint()
+        merged = ops.apply_results(state, own, "RFOI", cfg)
+        stamped = ops.stamp_updated(state, merged, now).select("inode", "updated_at")
+        merged = merged.drop("updated_at").join(stamped, "inode").select(*METADATA_COLUMNS)
+        return merged, ops.close_history(store.history(), own)
+
+    return store.apply(results, "result_id", change, now, "results", batch, label="results")

@@ -5,13 +5,17 @@ Layout under a root folder (any Hadoop file system):
 * ``state/v=<N>-<attempt>/`` - the complete file state after run N;
 * ``_commits/<N>.json`` - one small record per committed run: version, folder
   of the state, the access-log id watermark that it includes, the evaluation
-  time, and which batch of which source it applied.
+  time, and which batch of which source it applied;
+* ``keys/``, ``history/`` and ``claims/`` - tables that belong to one commit:
+  the keys of the rows it applied, the migration history after it, and the
+  files that a worker claimed with it. They count only once the commit exists.
 
 A run writes its snapshot to a folder of its own first and its commit record
 last, so a reader never sees a half-written version. Several jobs may write:
 a version's record can be created only once, and the job that comes second
 applies its change to the newer state (:meth:`SnapshotStore.update`). Every
-source skips only the batches that it has committed itself.
+source skips only the batches that it has committed itself, and with
+:meth:`SnapshotStore.apply` also single rows that are delivered again later.
 """
 
 from __future__ import annotations
@@ -23,11 +27,13 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.schemas import FILE_METADATA
+from tierwise.functions.columns import lit_ts
+from tierwise.operators.queue import pending_history
+from tierwise.schemas import FILE_METADATA, MIGRATION_HISTORY
 
 _COMMIT = T.StructType([
     T.StructField("version", T.LongType()),
@@ -37,7 +43,14 @@ _COMMIT = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("source", T.StringType()),
     T.StructField("batch", T.LongType()),
+    T.StructField("keys", T.StringType()),
+    T.StructField("low", T.LongType()),
+    T.StructField("high", T.LongType()),
+    T.StructField("history", T.StringType()),
+    T.StructField("claims", T.StringType()),
 ])
+_CLAIMED = ("inode long, path string, current_pool string, target_pool string, worker_id string, "
+            "claimed_at timestamp, lease_until timestamp")
 
 
 class CommitConflict(Exception):
@@ -91,17 +104,58 @@ class SnapshotStore:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def write(self, state: DataFrame, version: int, watermark: int | None,
+    def _save(self, table: DataFrame | None, name: str) -> str | None:
+        if table is None:
+            return None
+        path = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
+        table.write.parquet(path)
+        return path
+
+    def _tables(self, name: str, of: Column, schema: T.StructType | str) -> DataFrame:
+        """The rows of the tables ``name`` of all commits for which ``of`` holds."""
+        paths = [r[0] for r in self.commits().filter(of & F.col(name).isNotNull()).select(name).collect()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def seen(self, source: str, low: int | None, high: int | None) -> DataFrame:
+        """Keys (column ``key``) from ``low`` to ``high`` of rows that ``source`` has applied.
+
+        Only the commits whose keys overlap that range are read.
+        """
+        return self._tables("keys", (F.col("source") == source) & (F.col("low") <= F.lit(high))
+                            & (F.col("high") >= F.lit(low)), "key long")
+
+    def claims(self, since: _dt.datetime) -> DataFrame:
+        """Claims that were made at ``since`` or later, and those that the store was seeded with."""
+        return self._tables("claims", F.col("now").isNull() | (F.col("now") >= lit_ts(since)), _CLAIMED)
+
+    def history(self) -> DataFrame:
+        """The migration history: as last written, with a pending row for every file claimed since."""
+        last = self.commits().filter("history is not null").agg(F.max("version")).first()[0]
+        last = -1 if last is None else last
+        return self._tables("history", F.col("version") == last, MIGRATION_HISTORY).unionByName(
+            pending_history(self._tables("claims", F.col("version") > last, _CLAIMED)))
+
+    def write(self, state: DataFrame | None, version: int, watermark: int | None,
               now: _dt.datetime | None, label: str = "", source: str | None = None,
-              batch: int | None = None) -> Commit:
-        """Write ``state`` as ``version`` and commit it; raises :class:`CommitConflict` if it exists."""
-        cols = [f.name for f in self.schema.fields]
-        present = set(state.columns)
-        out = state.select(*[F.col(c) if c in present else F.lit(None).cast(self.schema[c].dataType).alias(c)
-                             for c in cols])
-        path = f"{self.root}/state/v={version:08d}-{uuid.uuid4().hex[:12]}"
-        out.write.parquet(path)
-        record = self.spark.createDataFrame([(version, watermark, now, label, path, source, batch)], _COMMIT)
+              batch: int | None = None, keys: DataFrame | None = None, history: DataFrame | None = None,
+              claims: DataFrame | None = None) -> Commit:
+        """Write ``state`` as ``version`` and commit it; raises :class:`CommitConflict` if it exists.
+
+        Without ``state`` the latest one stays. The other tables are committed together with it.
+        """
+        if state is None:
+            path = self.latest().path
+        else:
+            present = set(state.columns)
+            path = f"{self.root}/state/v={version:08d}-{uuid.uuid4().hex[:12]}"
+            state.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in self.schema.fields]).write.parquet(path)
+        applied = self._save(keys, "keys")
+        low, high = self.spark.read.schema("key long").parquet(applied).agg(
+            F.min("key"), F.max("key")).first() if applied else (None, None)
+        record = self.spark.createDataFrame([(
+            version, watermark, now, label, path, source, batch, applied, low, high,
+            self._save(history, "history"), self._save(claims, "claims"))], _COMMIT)
         self._publish(record.select(F.to_json(F.struct("*"))).first()[0], version)
         return Commit(version, watermark, now, path)
 
@@ -139,14 +193,42 @@ class SnapshotStore:
         while self.applied(source) < batch:
             base = self.latest()
             state, watermark = change(self.read(base.version), base)
-            if base.watermark is not None:
-                watermark = base.watermark if watermark is None else max(watermark, base.watermark)
             try:
-                return self.write(state, base.version + 1, watermark, now, label, source, batch)
+                return self.write(state, base.version + 1, _later(watermark, base.watermark), now, label, source, batch)
             except CommitConflict:
                 continue
         return None
 
-    def initialise(self, state: DataFrame, watermark: int | None = None, now=None) -> Commit:
+    def apply(self, rows: DataFrame, key: str, change: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]],
+              now: _dt.datetime | None, source: str, batch: int | None = None, watermark: int | None = None,
+              label: str = "") -> Commit | None:
+        """Apply every row of ``rows`` once, however often and in whichever batch it is delivered.
+
+        ``change`` takes the state and the rows whose ``key`` this source has not applied, and returns
+        the new state and, if it has changed, the migration history. The keys are committed together
+        with the state, so a job that stops anywhere can be run again. Without ``batch``, rows that
+        have all been applied lead to no commit.
+        """
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        while batch is None or self.applied(source) < batch:
+            base = self.latest()
+            done = self.seen(source, low, high)
+            fresh = rows.join(done, rows[key] == done["key"], "left_anti")
+            if batch is None and fresh.isEmpty():
+                return None
+            state, history = change(self.read(base.version), fresh)
+            try:
+                return self.write(state, base.version + 1, _later(watermark, base.watermark), now, label, source, batch,
+                                  keys=fresh.select(F.col(key).cast("long").alias("key")).distinct(), history=history)
+            except CommitConflict:
+                continue
+        return None
+
+    def initialise(self, state: DataFrame, watermark: int | None = None, now=None, history: DataFrame | None = None,
+                   claims: DataFrame | None = None) -> Commit:
         """Seed the store with version 0."""
-        return self.write(state, 0, watermark, now, "seed")
+        return self.write(state, 0, watermark, now, "seed", history=history, claims=claims)
+
+
+def _later(a: int | None, b: int | None) -> int | None:
+    return max((w for w in (a, b) if w is not None), default=None)

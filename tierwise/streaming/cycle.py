@@ -4,8 +4,8 @@ The appended access log is read as a stream; every micro-batch (one per
 trigger interval, 60 seconds by default) folds its rows into the latest
 committed state and, unless the mode is 'off', runs the policy on the
 folded state, committing one new version per batch. A batch that was
-committed before a restart is skipped; other jobs may write to the store at
-the same time. A final ``availableNow`` run drains what is left at shutdown.
+committed before a restart is skipped, and so are log rows that are appended
+again later; other jobs may write to the store at the same time. A final ``availableNow`` run drains what is left at shutdown.
 
 Without new log rows there is no batch, but idle files must still be demoted:
 :func:`start_policy` runs the policy on a timer.
@@ -24,7 +24,7 @@ from tierwise.config import DEFAULT, TieringConfig
 from tierwise.operators import fold as fold_ops
 from tierwise.operators import policy as policy_ops
 from tierwise.operators.deletes import kept_deletions, remaining_log
-from tierwise.plans.store import Commit, SnapshotStore
+from tierwise.plans.store import SnapshotStore
 from tierwise.schemas import DELETE_EVENTS
 from tierwise.sources.feeds import access_log_stream
 from tierwise.sources.tables import read_if_there
@@ -42,14 +42,13 @@ def cycle_batch(spark: SparkSession, store: SnapshotStore, mode: str, clock: Cal
         now = clock(batch_id)
         top = batch.agg(F.max("id")).collect()[0][0]
 
-        def change(state: DataFrame, _base: Commit) -> tuple[DataFrame, int | None]:
-            rows = batch
+        def change(state: DataFrame, rows: DataFrame) -> tuple[DataFrame, None]:
             if tombstones is not None:
                 rows = remaining_log(rows, kept_deletions(read_if_there(spark, tombstones, DELETE_EVENTS)))
             state = fold_ops.fold(rows, state, now, cfg).state
-            return (state if mode == "off" else policy_ops.policy(state, mode, now, cfg).drop("action")), top
+            return (state if mode == "off" else policy_ops.policy(state, mode, now, cfg).drop("action")), None
 
-        store.update(change, now, "fold", batch_id, f"cycle {mode}")
+        store.apply(batch, "id", change, now, "fold", batch_id, top, f"cycle {mode}")
     return run
 
 

@@ -1,94 +1,78 @@
-"""The continuous migration loop: merge reported outcomes, then claim the next batch.
+"""The continuous migration loop: workers claim marked files, and reported outcomes are merged.
 
-The movers report outcomes into a results feed. Every trigger (30 seconds
-by default) the new results are merged into the latest committed state,
-their pending history rows are closed, and the worker claims its next
-batch of marked files, skipping files held by other workers' live leases.
-Without new results there is no batch; a worker then claims with
-``tierwise.plans.queue.claim_batch``.
+Both sides share one snapshot store. :func:`poll` claims a worker's next batch
+by the clock alone: soon again while there is work, else after a longer pause.
+The movers report outcomes into a results feed, which :func:`start_results`
+reads as a stream; each result is applied to the state and closes its history
+row once, however often it is resent.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.config import DEFAULT, TieringConfig
+from tierwise.functions.columns import lit_ts
 from tierwise.operators import queue as queue_ops
-from tierwise.operators import results as results_ops
-from tierwise.plans.store import Commit, SnapshotStore
-from tierwise.schemas import MIGRATION_CLAIMS, MIGRATION_HISTORY, MIGRATION_RESULTS
+from tierwise.plans.results import run_apply_results
+from tierwise.plans.store import CommitConflict, SnapshotStore
+from tierwise.schemas import MIGRATION_RESULTS
 from tierwise.streaming.cycle import wall_clock
 
+# Seconds between two polls of a worker: after a batch, and after finding nothing.
+BUSY_SECONDS = 5
+IDLE_SECONDS = 30
 
-def poll_batch(spark: SparkSession, store: SnapshotStore, work_dir: str, worker: str, batch_size: int,
-               clock: Callable[[int], _dt.datetime], cfg: TieringConfig = DEFAULT):
-    """The foreachBatch function: merge results, close history, claim, then commit.
 
-    History and claims are versioned by batch like the state: every output
-    of batch ``n`` is written as version ``n + 1`` and the state commit
-    comes last, so a replayed batch rewrites the same versions.
+def claim_next(store: SnapshotStore, worker: str, now: _dt.datetime, batch_size: int = 50,
+               cfg: TieringConfig = DEFAULT) -> DataFrame:
+    """Claim up to ``batch_size`` marked files that nobody holds, longest idle first.
+
+    The claims are committed to the store that all workers read. If another worker commits first,
+    the batch is chosen anew, so no file is claimed twice while its lease lasts.
     """
-    def run(results: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if store.applied("results") >= batch_id:
-            return  # committed before a restart
+    while True:
         base = store.latest()
-        now = clock(batch_id)
-        batch = results_ops.distinct_results(results)
-        state = results_ops.apply_results(store.read(base.version), batch, "RFOI", cfg)
-        state = state.checkpoint(eager=True)
-        history = spark.read.schema(MIGRATION_HISTORY).parquet(f"{work_dir}/history/v={batch_id}")
-        closed = results_ops.close_history(history, batch)
-        claims = spark.read.schema(MIGRATION_CLAIMS).parquet(f"{work_dir}/claims")
-        claimed = queue_ops.claim(state, claims, worker, now, batch_size, cfg)
-        claimed.write.mode("overwrite").parquet(f"{work_dir}/claimed/batch={version}")
-        claimed = spark.read.parquet(f"{work_dir}/claimed/batch={version}")
-        claimed.select(F.xxhash64("inode", "worker_id", "claimed_at").alias("claim_id"), "inode", "worker_id",
-                       "claimed_at", "lease_until") \
-            .write.mode("overwrite").parquet(f"{work_dir}/claims/batch={version}")
-        pending = claimed.select(
-            F.xxhash64("inode", "worker_id", "claimed_at", F.lit("pending")).alias("history_id"), "inode",
-            F.lit("pending").alias("status"), "target_pool", "worker_id", F.col("claimed_at").alias("started_at"),
-            F.lit(None).cast("timestamp").alias("completed_at"), F.lit(None).cast("string").alias("error_message"),
-            F.lit(None).cast("int").alias("duration_ms"))
-        closed.unionByName(pending).write.mode("overwrite").parquet(f"{work_dir}/history/v={version}")
-        first = base.version
-
-        def change(latest: DataFrame, latest_base: Commit) -> tuple[DataFrame, int | None]:
-            # Another job may have committed since: its state takes the results as well.
-            merged = state if latest_base.version == first else results_ops.apply_results(latest, batch, "RFOI", cfg)
-            return merged, latest_base.watermark
+        ledger = store.claims(now - _dt.timedelta(microseconds=cfg.lease_us))
+        held = ledger.filter(ledger["lease_until"] > lit_ts(now)).select("inode")
+        free = store.read(base.version).join(held, "inode", "left_anti")
+        claimed = queue_ops.claim(free, ledger, worker, now, batch_size, cfg).checkpoint()
+        if claimed.isEmpty():
+            return claimed
+        try:
+            store.write(None, base.version + 1, base.watermark, now, f"claims of {worker}", claims=claimed)
+            return claimed
+        except CommitConflict:
+            continue
 
-        store.update(change, now, "results", batch_id, "results and claims")
-    return run
 
+def poll(store: SnapshotStore, worker: str, batch_size: int = 50, clock: Callable[[int], _dt.datetime] = wall_clock,
+         wait: Callable[[float], None] = time.sleep, cfg: TieringConfig = DEFAULT) -> Iterator[DataFrame]:
+    """The batches that ``worker`` claims, without end; an empty one tells that nothing is free now."""
+    turn = 0
+    while True:
+        claimed = claim_next(store, worker, clock(turn), batch_size, cfg)
+        yield claimed
+        wait(IDLE_SECONDS if claimed.isEmpty() else BUSY_SECONDS)
+        turn += 1
 
-def seed_poll(spark: SparkSession, store: SnapshotStore, work_dir: str, state: DataFrame, history: DataFrame,
-              claims: DataFrame) -> None:
-    """Seed the loop: state version 0, history version 0, the existing claim ledger."""
-    store.initialise(state)
-    history.write.mode("overwrite").parquet(f"{work_dir}/history/v=0")
-    claims.write.mode("overwrite").parquet(f"{work_dir}/claims/batch=0")
 
+def start_results(spark: SparkSession, results_dir: str, store: SnapshotStore, checkpoint: str,
+                  clock: Callable[[int], _dt.datetime] = wall_clock, interval: str = "5 seconds",
+                  available_now: bool = False, files_per_trigger: int | None = None,
+                  cfg: TieringConfig = DEFAULT) -> StreamingQuery:
+    """Start merging the results feed at ``results_dir`` into ``store``, which must hold a seeded state."""
+    def run(results: DataFrame, batch_id: int) -> None:
+        run_apply_results(spark, store, results, clock(batch_id), cfg, batch_id)
 
-def start_poll(spark: SparkSession, results_dir: str, store: SnapshotStore, work_dir: str, checkpoint: str,
-               worker: str, batch_size: int = 50, clock: Callable[[int], _dt.datetime] = wall_clock,
-               interval: str = "30 seconds", available_now: bool = False, files_per_trigger: int | None = None,
-               cfg: TieringConfig = DEFAULT) -> StreamingQuery:
-    """Start the merge-and-claim loop over the results feed at ``results_dir``.
-
-    ``work_dir`` and ``store`` must have been seeded with ``seed_poll``.
-    """
     reader = spark.readStream.schema(MIGRATION_RESULTS).format("parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    feed = reader.load(results_dir)
-    writer = (feed.writeStream.foreachBatch(poll_batch(spark, store, work_dir, worker, batch_size, clock, cfg))
-              .option("checkpointLocation", checkpoint))
+    writer = reader.load(results_dir).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
