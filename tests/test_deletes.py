@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from tierwise.operators.deletes import deletion_outcomes, kept_deletions
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
@@ -31,7 +33,8 @@ def _brute(kept, state_paths, log):
     return out
 
 
-def test_outcomes_of_a_busy_path_equal_the_sequential_walk(spark):
+@pytest.mark.parametrize("bucket_seconds", [7, 100, 3600])
+def test_outcomes_of_a_busy_path_equal_the_sequential_walk(spark, bucket_seconds):
     # made-up feed: two paths, many accesses and repeated deletions, equal times on purpose
     rng = random.Random(7)
     log = [("a/lock", _ts(rng.randrange(0, 600))) for _ in range(400)]
@@ -46,6 +49,7 @@ def test_outcomes_of_a_busy_path_equal_the_sequential_walk(spark):
     log_df = spark.createDataFrame(log, "path string, access_time timestamp")
     state_df = spark.createDataFrame([(p,) for p in state_paths], "path string")
     kept = kept_deletions(dels_df)
-    got = {r["event_id"]: (r["in_metadata"], r["in_log"]) for r in deletion_outcomes(kept, state_df, log_df).collect()}
+    got = {r["event_id"]: (r["in_metadata"], r["in_log"]) for r in deletion_outcomes(
+        kept, state_df, log_df, bucket_seconds * 1_000_000).collect()}
     kept_rows = list({d[0]: d for d in dels if d[2] != 0 and not d[3].startswith(".")}.values())
     assert got == _brute(kept_rows, state_paths, log)

@@ -14,7 +14,7 @@ from tierwise.config import DEFAULT_NOW
 from tierwise.operators import fold as fold_ops
 from tierwise.operators import ingest as ingest_ops
 from tierwise.operators import policy as policy_ops
-from tierwise.plans import fold, ingest, policy, queue, reports
+from tierwise.plans import deletes, fold, ingest, policy, queue, reports, results
 from tierwise.plans.store import SnapshotStore
 from tierwise.schemas import ACCESS_LOG, CORE_COLUMNS
 from tierwise.sources.tables import read_table
@@ -132,3 +132,34 @@ def test_statistics_history_has_every_cycle_of_the_replay(spark, base, tmp_path)
         want += [(now, pool, len(rows), sum(r.size_bytes or 0 for r in rows)) for pool, rows in files.items()]
     assert bag(got.drop("avg_age_minutes").collect()) == bag(want)
     assert bag(spark.read.parquet(history).select(*got.columns).collect()) == bag(got.collect())
+
+
+def test_jobs_write_their_results_to_the_store_they_are_given(spark, base, tmp_path):
+    root = str(tmp_path / "store")
+    store = SnapshotStore(spark, root)
+    for version, job in enumerate((fold.aggregate_access_log, policy.mark_files_for_migration, results.apply_migration_results,
+                                   policy.apply_tiering_policies, fold.upsert_metadata), 1):
+        got = job(spark, base, store_dir=root)
+        columns = [c for c in got.columns if c != "action"]
+        assert store.latest().version == version
+        assert bag(got.select(*columns).collect()) == bag(store.read().select(*columns).collect())
+    # What has been folded or applied is not taken again.
+    fold.aggregate_access_log(spark, base, store_dir=root)
+    results.apply_migration_results(spark, base, store_dir=root)
+    assert store.latest().version == version
+    reported = {r.old_inode for r in read_table(spark, base, "migration_results").collect()}
+    assert not [r for r in store.history().collect() if r.status == "pending" and r.completed_at is None and r.inode in reported]
+
+
+def test_deletions_write_what_is_left(spark, base, tmp_path):
+    out = str(tmp_path / "out")
+    outcomes = deletes.ingest_delete_events(spark, base, out).collect()
+    assert bag(read_table(spark, out, "file_metadata").collect()) == bag(deletes.delete_from_metadata(spark, base).collect())
+    assert bag(read_table(spark, out, "access_log").collect()) == bag(deletes.delete_from_log(spark, base).collect())
+    removed = read_table(spark, base, "file_metadata").count() - read_table(spark, out, "file_metadata").count()
+    assert (removed > 0) == any(r.in_metadata for r in outcomes)
+
+
+def test_a_second_ingest_into_the_same_log_adds_nothing(spark, base, tmp_path):
+    first = bag(ingest.ingest_access_events(spark, base, str(tmp_path / "log")).collect())
+    assert bag(ingest.ingest_access_events(spark, base, str(tmp_path / "log")).collect()) == first

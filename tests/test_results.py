@@ -73,6 +73,15 @@ def test_chains_retries_and_existing_targets(spark):
     assert bag(ops.apply_results(mdf, rdf).select(*cols).collect()) == exp
 
 
+def test_a_file_that_moved_a_thousand_times_keeps_its_path(spark):
+    # Made-up results: every move gives the file a new inode.
+    start = (0, "a/x", "tierfs.pool.data", "tierfs.pool.warm", _ts(0), True, 4, 3.6, _ts(0), None, False, 5, 0, None, None)
+    moves = [(k, "w1", True, k, k + 1, "a/late", "tierfs.pool.warm", _ts(5), 10, None, _ts(9), _ts(10) + dt.timedelta(seconds=k))
+             for k in range(1000)]
+    got = ops.apply_results(spark.createDataFrame([start], FILE_METADATA), spark.createDataFrame(moves, MIGRATION_RESULTS)).collect()
+    assert [(r.inode, r.path, r.score, norm(r.creation_time)) for r in got] == [(1000, "a/x", 3.6, norm(_ts(0)))]
+
+
 def test_stamp_marks_only_changed_rows(spark):
     base = os.path.join(data_root(), "sf0.01")
     before = read_table(spark, base, "file_metadata")

@@ -50,34 +50,42 @@ def remaining_log(log: DataFrame, kept: DataFrame) -> DataFrame:
     return j.filter(F.col("_del").isNull() | (F.col("access_time") > F.col("_del"))).select(*log.columns)
 
 
-def deletion_outcomes(kept: DataFrame, state: DataFrame, log: DataFrame) -> DataFrame:
+def deletion_outcomes(kept: DataFrame, state: DataFrame, log: DataFrame, bucket_us: int = 3_600_000_000) -> DataFrame:
     """Per kept deletion: did it remove a state row, did it remove a log row.
 
     The first deletion of a path (by deleted_at, event_id) takes the state
     rows of that path. A log row is taken by the first deletion at or after
     its access: an as-of lookup. Log rows of deleted paths (repeated access
-    times collapsed) and the deletions are merged per path and walked
-    latest first; a running ``last`` over that order carries the nearest
-    deletion at or after each access. No log row is paired with more than
-    one deletion, however often a busy path is deleted.
+    times collapsed) and the deletions are merged per path and time bucket and
+    walked latest first; a running ``last`` over that order carries the nearest
+    deletion at or after each access. Accesses with none in their own bucket
+    fall to the first deletion of the next bucket that has one. So no task
+    holds all accesses of a busy path, and no log row is paired with more than
+    one deletion.
     """
     order = Window.partitionBy("raw_path").orderBy("deleted_at", "event_id")
     seq = kept.withColumn("_first", F.row_number().over(order) == 1)
     paths = state.select(F.col("path").alias("raw_path")).distinct().withColumn("_has", F.lit(True))
     with_meta = seq.join(paths, "raw_path", "left")
-    accesses = (log.select(F.col("path").alias("raw_path"), F.col("access_time").alias("t"))
+    accesses = (log.filter("access_time is not null").select(F.col("path").alias("raw_path"), F.col("access_time").alias("t"))
                 .join(kept.select("raw_path").distinct(), "raw_path", "left_semi")
                 .distinct()
                 .select("raw_path", "t", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("event_id")))
-    marks = kept.select("raw_path", F.col("deleted_at").alias("t"), F.lit(1).alias("kind"), "event_id")
+    marks = kept.filter("deleted_at is not null").select("raw_path", F.col("deleted_at").alias("t"), F.lit(1).alias("kind"), "event_id")
     # latest first; at equal times deletions come before accesses, the smallest event_id last
-    walk = Window.partitionBy("raw_path").orderBy(F.col("t").desc(), F.col("kind").desc(),
+    walk = Window.partitionBy("raw_path", "bucket").orderBy(F.col("t").desc(), F.col("kind").desc(),
                                                   F.col("event_id").desc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nearest = F.last(F.when(F.col("kind") == 1, F.col("event_id")), ignorenulls=True).over(walk)
-    hits = (accesses.unionByName(marks).withColumn("_taker", nearest)
-            .filter((F.col("kind") == 0) & F.col("_taker").isNotNull())
-            .select(F.col("_taker").alias("event_id")).distinct().withColumn("_log", F.lit(True)))
+    walked = accesses.unionByName(marks).withColumn(
+        "bucket", F.expr(f"unix_micros(t) div {int(bucket_us)}")).withColumn("_taker", nearest)
+    buckets = walked.groupBy("raw_path", "bucket").agg(
+        F.min(F.when(F.col("kind") == 1, F.struct("t", "event_id"))).alias("first"),
+        F.bool_or((F.col("kind") == 0) & F.col("_taker").isNull()).alias("open"))
+    later = Window.partitionBy("raw_path").orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    across = buckets.withColumn("next", F.last("first", ignorenulls=True).over(later)).filter("open and next is not null")
+    hits = (walked.filter((F.col("kind") == 0) & F.col("_taker").isNotNull()).select(F.col("_taker").alias("event_id"))
+            .unionByName(across.select("next.event_id")).distinct().withColumn("_log", F.lit(True)))
     return with_meta.join(hits, "event_id", "left").select(
         "event_id", "syscall", "uid", "raw_path", "deleted_at",
         (F.col("_first") & F.coalesce(F.col("_has"), F.lit(False))).alias("in_metadata"),

@@ -12,7 +12,7 @@ failure, ``O`` the old inode of a re-key, ``I`` the new inode of a re-key).
 Window functions over each inode's events tell whether the row exists
 before each event and which re-key wrote it last; the values a re-key
 carries over are then resolved by following those back-pointers with a few
-joins (one round per link of the longest chain). The final row of an inode
+joins (each round doubles the part of a chain that is covered). The final row of an inode
 is an aggregate over the events of its last lifetime.
 """
 
@@ -87,21 +87,20 @@ def _sequence(events: DataFrame, state: DataFrame) -> DataFrame:
 def _resolve(pending: DataFrame, done: DataFrame, ptr: str, cols: list[str]) -> DataFrame:
     """Follow ``ptr`` (a result id) from ``pending`` into ``done`` until every row is resolved.
 
-    Each round resolves one more link of the longest chain; rows pointing
-    at an unresolved row wait for the next round. Pointers always lead to
-    earlier results, so the loop ends.
+    In each round a row takes the values of the row that it points at or, while that one waits
+    itself, its pointer. So the distance covered doubles, and rounds grow with the logarithm of
+    the longest chain.
     """
-    resolved = done
-    pending = pending.checkpoint(eager=True)
+    resolved, pending = done, pending.checkpoint(eager=True)
     while not pending.isEmpty():
-        step = pending.join(resolved.select(F.col("rid").alias(ptr), *[F.col(c).alias(f"_{c}") for c in cols]),
-                            ptr, "inner")
-        # each round's links are computed once; the rest of the round reads them back
-        new = step.select("rid", *[F.col(f"_{c}").alias(c) for c in cols]).checkpoint(eager=True)
-        if new.isEmpty():
+        values = resolved.select(F.col("rid").alias(ptr), F.struct(*cols).alias("_values"))
+        onward = pending.select(F.col("rid").alias(ptr), F.col(ptr).alias("_next"))
+        step = pending.join(values, ptr, "left").join(onward, ptr, "left").select(
+            "rid", "_values", F.col("_next").alias(ptr)).checkpoint(eager=True)
+        if not step.filter(F.col("_values").isNull() & F.col(ptr).isNull()).isEmpty():
             raise ValueError("some migration results refer to no earlier result")
-        pending = pending.join(new.select("rid"), "rid", "left_anti").checkpoint(eager=True)
-        resolved = resolved.unionByName(new)
+        resolved = resolved.unionByName(step.filter("_values is not null").select("rid", "_values.*"))
+        pending = step.filter("_values is null").select("rid", ptr)
     return resolved
 
 

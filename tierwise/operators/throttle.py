@@ -10,9 +10,9 @@ over many tasks:
    events in the chunk's first window (plus the first one after it) can be
    the first kept event, whatever happened before the chunk, so that table
    is small;
-2. per key, the chunk tables are chained in time order to find each
-   chunk's actual first kept event;
-3. per chunk again, the kept events are walked from that entry.
+2. per key, the chunk tables are chained in time order to find from when on
+   each chunk's first event is kept; only the last mark is held in memory;
+3. per chunk again, the kept events are walked from there.
 
 Each pass runs over hash-partitioned, sorted data with ``mapInPandas``:
 whole Arrow batches are processed at once with numpy (all groups of a batch
@@ -40,6 +40,8 @@ WINDOW_NS = 1_000_000_000
 # Longest chunk, so that offsets inside a chunk fit in 40 bits.
 _MAX_CHUNK_NS = 1 << 40
 _GROUP_SHIFT = 41
+# Earlier than any event.
+_FIRST = -(1 << 63)
 
 _KEY = ["host", "inode", "chunk"]
 
@@ -47,26 +49,27 @@ _KEY = ["host", "inode", "chunk"]
 def complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Re-cut a partition's sorted Arrow batches so that no group is split.
 
-    Rows must arrive sorted by ``keys``; the trailing group of each batch
-    is held back and prepended to the next one.
+    Rows must arrive sorted by ``keys``; the trailing group of each batch is
+    held back until a batch begins another one.
     """
-    carry = None
+    held: list[pd.DataFrame] = []
     for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
             continue
-        tail = np.ones(len(pdf), dtype=bool)
+        last = np.ones(len(pdf), dtype=bool)
         for k in keys:
             v = pdf[k].to_numpy()
-            tail &= v == v[-1]
-        # rows are sorted, so the last group is a suffix
-        cut = len(pdf) - int(tail[::-1].cumprod().sum())
-        carry = pdf.iloc[cut:].reset_index(drop=True)
-        if cut:
-            yield pdf.iloc[:cut].reset_index(drop=True)
-    if carry is not None and not carry.empty:
-        yield carry
+            last &= v == v[-1]
+        cut = int(np.argmax(last))  # rows are sorted, so the last group is a suffix
+        if held and not cut and all(held[-1][k].iloc[-1] == pdf[k].iloc[0] for k in keys):
+            held.append(pdf)
+            continue
+        whole = [*held, pdf.iloc[:cut]] if cut else held
+        if whole:
+            yield pd.concat(whole, ignore_index=True)
+        held = [pdf.iloc[cut:]]
+    if held:
+        yield pd.concat(held, ignore_index=True)
 
 
 def _group_layout(pdf: pd.DataFrame, keys: list[str]):
@@ -109,40 +112,36 @@ def _chunk_tables(window: int, chunk_ns: int):
             prev_early = np.zeros(n, dtype=bool)
             prev_early[1:] = early[:-1]
             first = idx == g_start
-            cand = early | first | (prev_early & ~first)
+            cand = np.flatnonzero(early | first | prev_early)
+            # Neighbours with the same exit are one entry: the latest stands for all of them.
+            exits, group = ts[last][cand], g_start[cand]
+            ends = np.r_[(exits[1:] != exits[:-1]) | (group[1:] != group[:-1]), True]
+            cand = cand[ends]
             yield pd.DataFrame({"host": pdf["host"].to_numpy()[cand], "inode": pdf["inode"].to_numpy()[cand],
-                                "chunk": pdf["chunk"].to_numpy()[cand], "cand_ts": ts[cand],
-                                "cand_id": pdf["event_id"].to_numpy()[cand], "exit_ts": ts[last][cand]})
+                                "chunk": pdf["chunk"].to_numpy()[cand], "cand_ts": ts[cand], "exit_ts": exits[ends]})
     return run
 
 
 def _chain_chunks(window: int):
     def run(batches):
-        for pdf in complete_groups(batches, ["host", "inode"]):
-            host, inode, chunk = pdf["host"].to_numpy(), pdf["inode"].to_numpy(), pdf["chunk"].to_numpy()
-            cts = pdf["cand_ts"].to_numpy(dtype=np.int64)
-            cid = pdf["cand_id"].to_numpy(dtype=np.int64)
-            exits = pdf["exit_ts"].to_numpy(dtype=np.int64)
-            n = len(pdf)
-            new_key = np.r_[True, (inode[1:] != inode[:-1]) | (host[1:] != host[:-1])]
-            starts = np.flatnonzero(new_key | np.r_[True, chunk[1:] != chunk[:-1]])
-            ends = np.append(starts[1:], n)
-            take = []
-            mark = None
-            for s, e in zip(starts.tolist(), ends.tolist()):
-                if new_key[s]:
-                    mark = None
-                if mark is None:
-                    i = s
-                else:
-                    i = s + int(np.searchsorted(cts[s:e], mark + window, side="left"))
-                    if i >= e:
-                        continue
-                take.append(i)
-                mark = int(exits[i])
-            t = np.asarray(take, dtype=np.int64)
-            yield pd.DataFrame({"host": host[t], "inode": inode[t], "chunk": chunk[t],
-                                "entry_ts": cts[t], "entry_id": cid[t]})
+        key = mark = None
+        for pdf in complete_groups(batches, _KEY):
+            cts, exits = (pdf[c].to_numpy(dtype=np.int64) for c in ("cand_ts", "exit_ts"))
+            _, starts, ends = _group_layout(pdf, _KEY)
+            firsts = np.unique(starts)
+            host, inode = pdf["host"].to_numpy(), pdf["inode"].to_numpy()
+            taken, due = [], []
+            for s, e in zip(firsts.tolist(), ends[firsts].tolist()):
+                if key != (host[s], inode[s]):
+                    key, mark = (host[s], inode[s]), None
+                after = _FIRST if mark is None else mark + window
+                i = s + int(np.searchsorted(cts[s:e], after, side="left"))
+                if i < e:
+                    taken.append(s)
+                    due.append(after)
+                    mark = int(exits[i])
+            yield pd.DataFrame({"host": host[taken], "inode": inode[taken],
+                                "chunk": pdf["chunk"].to_numpy()[taken], "due": np.array(due, np.int64)})
     return run
 
 
@@ -151,9 +150,8 @@ def _walk(window: int, chunk_ns: int):
         for pdf in complete_groups(batches, _KEY):
             nxt, g_start, g_end, ts, base = _next_in_group(pdf, window, chunk_ns)
             ids = pdf["event_id"].to_numpy(dtype=np.int64)
-            is_entry = (ts == pdf["entry_ts"].to_numpy(dtype=np.int64)) & \
-                       (ids == pdf["entry_id"].to_numpy(dtype=np.int64))
-            cur = np.flatnonzero(is_entry)
+            due = ts >= pdf["due"].to_numpy(dtype=np.int64)
+            cur = np.flatnonzero(due & ((np.arange(len(pdf)) == g_start) | ~np.r_[False, due[:-1]]))
             kept = np.zeros(len(pdf), dtype=bool)
             while cur.size:  # one step per kept event of the longest chain, all groups at once
                 kept[cur] = True
@@ -175,11 +173,11 @@ def throttle(events: DataFrame, window_ns: int = WINDOW_NS, chunk_windows: int =
     by_chunk = slim.repartition(n, *_KEY).sortWithinPartitions(*_KEY, "ts_ns", "event_id")
     tables = by_chunk.mapInPandas(
         _chunk_tables(window_ns, chunk_ns),
-        "host string, inode long, chunk long, cand_ts long, cand_id long, exit_ts long")
+        "host string, inode long, chunk long, cand_ts long, exit_ts long")
     entries = (tables.repartition(n, "host", "inode")
-               .sortWithinPartitions("host", "inode", "chunk", "cand_ts", "cand_id")
+               .sortWithinPartitions("host", "inode", "chunk", "cand_ts")
                .mapInPandas(_chain_chunks(window_ns),
-                            "host string, inode long, chunk long, entry_ts long, entry_id long"))
+                            "host string, inode long, chunk long, due long"))
     walk_in = (slim.join(entries, _KEY).repartition(n, *_KEY)
                .sortWithinPartitions(*_KEY, "ts_ns", "event_id"))
     kept = walk_in.mapInPandas(_walk(window_ns, chunk_ns), "event_id long")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators import deletes as ops
+from tierwise.session import run_dir
 from tierwise.sources.tables import read_table
 
 _KEPT_SQL = """
@@ -64,15 +65,17 @@ def delete_from_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.remaining_log(read_table(spark, base_dir, "access_log"), _kept(spark, base_dir))
 
 
-def ingest_delete_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per kept deletion, whether it removed a state row and a log row."""
-    return ops.deletion_outcomes(_kept(spark, base_dir), read_table(spark, base_dir, "file_metadata"),
-                                 read_table(spark, base_dir, "access_log"))
+def ingest_delete_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write state and log without what the deletions remove; what each kept deletion removed."""
+    return apply_deletions(spark, read_table(spark, base_dir, "delete_events"), read_table(spark, base_dir, "file_metadata"),
+                           read_table(spark, base_dir, "access_log"), out_dir or run_dir(spark, "deletions"))
 
 
 def deletion_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which deletions hit a tracked file or logged accesses, to see what the deletion feed is worth."""
-    return ingest_delete_events(spark, base_dir).select("event_id", "raw_path", "deleted_at", "in_metadata", "in_log")
+    return ops.deletion_outcomes(_kept(spark, base_dir), read_table(spark, base_dir, "file_metadata"),
+                                 read_table(spark, base_dir, "access_log")).select(
+        "event_id", "raw_path", "deleted_at", "in_metadata", "in_log")
 
 
 def delete_normalised_matches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,11 +87,12 @@ def apply_deletions(spark: SparkSession, deletes: DataFrame, state: DataFrame, l
                     out_dir: str) -> DataFrame:
     """Apply deletions: write the surviving state and log under ``out_dir``.
 
-    Returns the per-deletion outcomes, written beside the tables.
+    Returns the per-deletion outcomes, written beside the tables. Tables that are there already
+    are left alone and lead to an error.
     """
     kept = ops.kept_deletions(deletes)
-    ops.remaining_metadata(state, kept).write.mode("overwrite").parquet(f"{out_dir}/file_metadata.parquet")
-    ops.remaining_log(log, kept).write.mode("overwrite").parquet(f"{out_dir}/access_log.parquet")
+    ops.remaining_metadata(state, kept).write.parquet(f"{out_dir}/file_metadata.parquet")
+    ops.remaining_log(log, kept).write.parquet(f"{out_dir}/access_log.parquet")
     outcomes = ops.deletion_outcomes(kept, state, log)
-    outcomes.write.mode("overwrite").parquet(f"{out_dir}/deletion_outcomes.parquet")
+    outcomes.write.parquet(f"{out_dir}/deletion_outcomes.parquet")
     return spark.read.parquet(f"{out_dir}/deletion_outcomes.parquet")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tierwise.config import DEFAULT, DEFAULT_NOW, TieringConfig
 from tierwise.functions.columns import lit_ts, score_of
 from tierwise.operators import fold as ops
-from tierwise.plans.store import Commit, SnapshotStore
+from tierwise.plans.store import Commit, SnapshotStore, opened
 from tierwise.schemas import CORE_COLUMNS
 from tierwise.sources.tables import read_table
 
@@ -194,10 +194,14 @@ def inode_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.inode_rollup(ops.foldable(read_table(spark, base_dir, "access_log")))
 
 
-def upsert_metadata(spark: SparkSession, base_dir: str, cfg: TieringConfig = DEFAULT) -> DataFrame:
-    """The state after merging the log rollup: inserts and updates, nothing else."""
+def upsert_metadata(spark: SparkSession, base_dir: str, cfg: TieringConfig = DEFAULT,
+                    store_dir: str | None = None) -> DataFrame:
+    """Merge the log rollup into the stored state, inserts and updates only, and return the new version."""
+    store = opened(spark, base_dir, store_dir)
+    base = store.latest()
     roll = ops.inode_rollup(ops.foldable(read_table(spark, base_dir, "access_log")))
-    return ops.upsert(_core(_meta(spark, base_dir)), roll, False, cfg).select(*CORE_COLUMNS)
+    merged = ops.upsert(store.read(base.version), roll, False, cfg).drop("in_log")
+    return store.read(store.write(merged, base.version + 1, base.watermark, None, "upsert").version).select(*CORE_COLUMNS)
 
 
 def upsert_monotonic_last_access(spark: SparkSession, base_dir: str, cfg: TieringConfig = DEFAULT) -> DataFrame:
@@ -236,9 +240,13 @@ def fold_outcome(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT
 
 
 def aggregate_access_log(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,
-                         cfg: TieringConfig = DEFAULT) -> DataFrame:
-    """The file state after folding the whole access log at ``now``."""
-    return fold_outcome(spark, base_dir, now, cfg).state
+                         cfg: TieringConfig = DEFAULT, store_dir: str | None = None) -> DataFrame:
+    """Fold the access log into the stored state at ``now`` and return the new version.
+
+    In a store that lasts, a second call folds only the rows that the first has not.
+    """
+    store = opened(spark, base_dir, store_dir)
+    return store.read(run_fold(spark, store, read_table(spark, base_dir, "access_log"), now, cfg).version).select(*CORE_COLUMNS)
 
 
 def aggregation_cycle_summary(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,
@@ -276,15 +284,16 @@ def run_fold(spark: SparkSession, store: SnapshotStore, log: DataFrame, now: _dt
 
     The watermark of the new version is the greatest id that was folded;
     a rerun after a failure reads the same committed version and the same
-    rows, so it writes the same state.
+    rows, so it writes the same state. The first fold evaluates the files even
+    if the log is empty.
     """
     base = store.latest()
     if base is None:
         raise FileNotFoundError("seed the store before folding")
     pending = log if base.watermark is None else log.filter(F.col("id") > F.lit(base.watermark))
     top = pending.agg(F.max("id")).collect()[0][0]
-    if top is None:
+    if top is None and base.watermark is not None:
         return base
-    batch = pending.filter(F.col("id") <= F.lit(top))
+    batch = pending if top is None else pending.filter(F.col("id") <= F.lit(top))
     outcome = ops.fold(batch, store.read(base.version), now, cfg, monotonic_last_access)
     return store.write(outcome.state, base.version + 1, top, now, "fold")

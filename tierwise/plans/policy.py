@@ -15,7 +15,7 @@ from tierwise.config import DEFAULT, DEFAULT_NOW, TieringConfig
 from tierwise.functions.columns import lit_ts
 from tierwise.operators import fold as fold_ops
 from tierwise.operators import policy as ops
-from tierwise.plans.store import Commit, SnapshotStore
+from tierwise.plans.store import Commit, SnapshotStore, opened
 from tierwise.schemas import CORE_COLUMNS
 from tierwise.session import run_dir
 from tierwise.sources.tables import read_table
@@ -183,9 +183,15 @@ def _state(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "file_metadata").select(*CORE_COLUMNS)
 
 
-def apply_tiering_policies(spark: SparkSession, base_dir: str, cfg: TieringConfig = DEFAULT) -> DataFrame:
-    """The state after one frequency-policy run, with each row's action."""
-    return ops.frequency_policy(_state(spark, base_dir), cfg)
+def _applied(spark: SparkSession, store: SnapshotStore, mode: str, now: _dt.datetime, cfg: TieringConfig) -> DataFrame:
+    commit, _ = run_policy(spark, store, mode, now, cfg)
+    return spark.read.parquet(commit.path).select(*CORE_COLUMNS, "action")
+
+
+def apply_tiering_policies(spark: SparkSession, base_dir: str, cfg: TieringConfig = DEFAULT,
+                           store_dir: str | None = None) -> DataFrame:
+    """Run the frequency policy on the stored state; the new version, with each row's action."""
+    return _applied(spark, opened(spark, base_dir, store_dir), "frequency", DEFAULT_NOW, cfg)
 
 
 def frequency_policy_summary(spark: SparkSession, base_dir: str, cfg: TieringConfig = DEFAULT) -> DataFrame:
@@ -194,9 +200,9 @@ def frequency_policy_summary(spark: SparkSession, base_dir: str, cfg: TieringCon
 
 
 def mark_files_for_migration(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,
-                             cfg: TieringConfig = DEFAULT) -> DataFrame:
-    """The state after one recency-policy run, with each row's action."""
-    return ops.time_policy(_state(spark, base_dir), now, cfg)
+                             cfg: TieringConfig = DEFAULT, store_dir: str | None = None) -> DataFrame:
+    """Run the recency policy on the stored state; the new version, with each row's action."""
+    return _applied(spark, opened(spark, base_dir, store_dir), "time", now, cfg)
 
 
 def time_policy_summary(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,
@@ -279,7 +285,8 @@ def run_policy(spark: SparkSession, store: SnapshotStore, mode: str, now: _dt.da
     """
     base = store.latest()
     labelled = ops.policy(store.read(base.version), mode, now, cfg)
-    commit = store.write(labelled.drop("action"), base.version + 1, base.watermark, now, f"policy {mode}")
+    commit = store.write(labelled, base.version + 1, base.watermark, now, f"policy {mode}")
+    labelled = spark.read.parquet(commit.path)
     if mode == "frequency":
         summary = ops.frequency_summary(labelled)
     elif mode == "time":

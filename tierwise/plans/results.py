@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.config import DEFAULT, DEFAULT_NOW, TieringConfig
 from tierwise.operators import results as ops
-from tierwise.plans.store import Commit, SnapshotStore
+from tierwise.plans.store import Commit, SnapshotStore, opened
 from tierwise.schemas import CORE_COLUMNS, METADATA_COLUMNS, MIGRATION_RESULTS
 from tierwise.session import shared_dir
 from tierwise.sources.tables import read_table
@@ -140,11 +140,12 @@ def reset_changed_inode(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.apply_results(_meta(spark, base_dir), _results(spark, base_dir), "OI").select(*CORE_COLUMNS)
 
 
-def apply_migration_results(spark: SparkSession, base_dir: str, cfg: TieringConfig = DEFAULT) -> DataFrame:
-    """State after every result was applied in completion order (all columns but updated_at)."""
-    shared_dir(spark)
-    out = ops.apply_results(_meta(spark, base_dir), _results(spark, base_dir), "RFOI", cfg)
-    return out.drop("updated_at")
+def apply_migration_results(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,
+                            cfg: TieringConfig = DEFAULT, store_dir: str | None = None) -> DataFrame:
+    """Apply every result to the stored state in completion order, close its history rows, and return the new state."""
+    store = opened(spark, base_dir, store_dir)
+    run_apply_results(spark, store, _results(spark, base_dir), now, cfg)
+    return store.read().drop("updated_at")
 
 
 def stamp_updated(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,

@@ -34,6 +34,8 @@ from pyspark.sql import types as T
 from tierwise.functions.columns import lit_ts
 from tierwise.operators.queue import pending_history
 from tierwise.schemas import FILE_METADATA, MIGRATION_HISTORY
+from tierwise.session import run_dir
+from tierwise.sources.tables import table_path
 
 _COMMIT = T.StructType([
     T.StructField("version", T.LongType()),
@@ -104,9 +106,9 @@ class SnapshotStore:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def _save(self, table: DataFrame | None, name: str) -> str | None:
-        if table is None:
-            return None
+    def _save(self, table: DataFrame | str | None, name: str) -> str | None:
+        if table is None or isinstance(table, str):
+            return table
         path = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
         table.write.parquet(path)
         return path
@@ -135,21 +137,26 @@ class SnapshotStore:
         return self._tables("history", F.col("version") == last, MIGRATION_HISTORY).unionByName(
             pending_history(self._tables("claims", F.col("version") > last, _CLAIMED)))
 
-    def write(self, state: DataFrame | None, version: int, watermark: int | None,
+    def write(self, state: DataFrame | str | None, version: int, watermark: int | None,
               now: _dt.datetime | None, label: str = "", source: str | None = None,
-              batch: int | None = None, keys: DataFrame | None = None, history: DataFrame | None = None,
+              batch: int | None = None, keys: DataFrame | None = None, history: DataFrame | str | None = None,
               claims: DataFrame | None = None) -> Commit:
         """Write ``state`` as ``version`` and commit it; raises :class:`CommitConflict` if it exists.
 
-        Without ``state`` the latest one stays. The other tables are committed together with it.
+        Without ``state`` the latest one stays. The other tables are committed together with it. A
+        table given as a path is read where it lies and never changed. Columns beyond the schema are
+        kept in the files at the commit's ``path``; :meth:`read` leaves them out.
         """
         if state is None:
             path = self.latest().path
+        elif isinstance(state, str):
+            path = state
         else:
             present = set(state.columns)
             path = f"{self.root}/state/v={version:08d}-{uuid.uuid4().hex[:12]}"
             state.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-                           for f in self.schema.fields]).write.parquet(path)
+                           for f in self.schema.fields],
+                         *(c for c in state.columns if c not in self.schema.names)).write.parquet(path)
         applied = self._save(keys, "keys")
         low, high = self.spark.read.schema("key long").parquet(applied).agg(
             F.min("key"), F.max("key")).first() if applied else (None, None)
@@ -224,11 +231,22 @@ class SnapshotStore:
                 continue
         return None
 
-    def initialise(self, state: DataFrame, watermark: int | None = None, now=None, history: DataFrame | None = None,
+    def initialise(self, state: DataFrame | str, watermark: int | None = None, now=None, history: DataFrame | str | None = None,
                    claims: DataFrame | None = None) -> Commit:
         """Seed the store with version 0."""
         return self.write(state, 0, watermark, now, "seed", history=history, claims=claims)
 
 
+def opened(spark: SparkSession, base_dir: str, root: str | None = None) -> SnapshotStore:
+    """The store at ``root`` or, by default, a new one in the shared work folder.
+
+    An empty store starts with the file state and the migration history of ``base_dir``.
+    """
+    store = SnapshotStore(spark, root or run_dir(spark, "store"))
+    if store.latest() is None:
+        store.initialise(table_path(base_dir, "file_metadata"), history=table_path(base_dir, "migration_history"))
+    return store
+
+
 def _later(a: int | None, b: int | None) -> int | None:
     return max((w for w in (a, b) if w is not None), default=None)
