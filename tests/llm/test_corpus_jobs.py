@@ -145,6 +145,22 @@ def test_near_duplicates_are_the_exact_groups(documents, rows, monkeypatch):
     assert Counter(tuple(r) for r in near_dedup.near_duplicates(documents).collect()) == expected
 
 
+def test_similar_pairs_are_proposed_from_large_nodes(spark, monkeypatch):
+    # Made-up minima of few values, so that nodes stay large: 1,000 pairs that agree at 3 of 4 positions.
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", 6)
+    rng = np.random.default_rng(4)
+    one = rng.integers(0, 6, (1000, near_dedup.POSITIONS), np.uint32)
+    two = one.copy()
+    for row in two:
+        at = rng.permutation(near_dedup.POSITIONS)[: near_dedup.POSITIONS // 4]
+        row[at] = (row[at] + rng.integers(1, 6, len(at), np.uint32)) % 6
+    sets = [(b"%d %04d" % (side, k), m.tobytes()) for side, rows in enumerate((one, two)) for k, m in enumerate(rows)]
+    proposed = near_dedup.proposals(spark.createDataFrame(sets, "set_id binary, minima binary").repartition(4))
+    root = {bytes(r.node): bytes(r.root) for r in near_dedup.components(proposed).collect()}
+    missed = [k for k in range(1000) if root.get(b"0 %04d" % k, b"0 %04d" % k) != root.get(b"1 %04d" % k)]
+    assert not missed
+
+
 def test_repeated_passages_go_from_later_documents(documents, rows):
     split = [(i, WORD.findall(t or "")) for i, t in rows]
     first: dict[tuple, int] = {}

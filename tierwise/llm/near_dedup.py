@@ -32,7 +32,7 @@ SHINGLE = 5
 PERCENT = 75
 POSITIONS = 64
 TREES = 6
-#: Children that a first node gives each document; further nodes give one.
+#: Children that a node gives each document.
 BRANCHES = 2
 DEPTH = 4
 SMALL_NODE = 256
@@ -40,7 +40,7 @@ SMALL_NODE = 256
 PROPOSED = 0.55
 #: Shares of minima that a member of a large node has in common with the node's pivot: from the first it is
 #: tied to the pivot, from the second it is settled with it.
-TIED = 0.55
+TIED = 0.45
 SETTLED = 0.8
 #: Members of a group that one task confirms together.
 BLOCK = 512
@@ -98,8 +98,8 @@ def _branch(rows: DataFrame, trees: int = 0) -> DataFrame:
                       [batch.column("node").to_numpy().view(np.uint64)])
             for node in starts:
                 path = mix(node + np.uint64(0x5851F42D))
-                for k in range(BRANCHES if trees else 1):  # distinct positions: one from each part of the minima
-                    width = POSITIONS // (BRANCHES if trees else 1)
+                for k in range(BRANCHES):  # distinct positions: one from each part of the minima
+                    width = POSITIONS // BRANCHES
                     at = k * width + ((path >> np.uint64(8 * k)) % np.uint64(width)).astype(np.int64)
                     token = minima[np.arange(len(minima)), at].astype(np.uint64) | at.astype(np.uint64) << np.uint64(32)
                     yield pa.RecordBatch.from_arrays(
