@@ -145,6 +145,22 @@ def test_near_duplicates_are_the_exact_groups(documents, rows, monkeypatch):
     assert Counter(tuple(r) for r in near_dedup.near_duplicates(documents).collect()) == expected
 
 
+def test_documents_without_id_are_compared_and_unique_ones_kept(spark):
+    text = {k: " ".join(f"{k}{n}" for n in range(40)) for k in "abcd"}  # made-up texts
+    rows = [(1, text["a"]), (None, text["a"] + " more"), (None, text["b"]), (None, text["c"]), (None, text["c"]),
+            (None, text["c"] + " more"), (None, None), (None, ""), ((1 << 63) - 1, text["d"]), (None, text["d"])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_dedup.near_duplicates(documents).collect()
+    assert Counter(r.component_id for r in got) == {1: 2, (1 << 63) - 1: 2, None: 6}
+    left = [tuple(r) for r in near_dedup.without_near_duplicates(documents).collect()]
+    of_c = [r for r in left if r[1] and r[1].startswith("c")]
+    assert len(of_c) == 1
+    assert Counter(r for r in left if r not in of_c) == Counter([rows[0], rows[2], rows[6], rows[7], rows[8]])
+    benchmark = spark.createDataFrame([(1, text["b"])], "item_id long, text string")
+    clean = decontaminate.without_benchmark(documents, benchmark).collect()
+    assert Counter(tuple(r) for r in clean) == Counter(r for r in rows if r[1] != text["b"])
+
+
 def test_similar_pairs_are_proposed_from_large_nodes(spark, monkeypatch):
     # Made-up minima of few values, so that nodes stay large: 1,000 pairs that agree at 3 of 4 positions.
     monkeypatch.setattr(near_dedup, "SMALL_NODE", 6)

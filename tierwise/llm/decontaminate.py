@@ -157,6 +157,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item."""
-    return documents.join(contaminated(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(
-        documents.columns)
+    """``documents`` without those that hold a benchmark item; a document needs no ``doc_id`` for that."""
+    key = F.xxhash64("text")
+    found = contaminated(documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_text"))
+    return documents.withColumn("_text", key).join(found.distinct(), "_text", "left_anti").select(documents.columns)

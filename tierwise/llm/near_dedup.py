@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.components import components
@@ -66,8 +66,13 @@ def _set_ids(hash_: np.ndarray, first: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in pair]
 
 
+def _locator() -> Column:
+    """Where a text is found again: its ``doc_id``, or a hash of the text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("locator")
+
+
 def sketches(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, and, unless there are none, ``set_id`` and ``minima`` of every whole text."""
+    """``doc_id``, ``locator``, ``n_shingles``, and, unless there are none, ``set_id`` and ``minima`` of every whole text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches, "text"):
@@ -79,11 +84,11 @@ def sketches(documents: DataFrame) -> DataFrame:
                 ids[full] = _set_ids(found.hash, found.first[full])
                 minima[full] = [row.tobytes() for row in _minima(found.hash, found.first[full])]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes), pa.array(ids, pa.binary()), pa.array(minima, pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "minima"])
+                [part.column("doc_id"), part.column("locator"), pa.array(sizes), pa.array(ids, pa.binary()), pa.array(minima, pa.binary())],
+                ["doc_id", "locator", "n_shingles", "set_id", "minima"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id binary, minima binary")
+    return documents.select(F.col("doc_id").cast("long"), _locator(), "text").mapInArrow(
+        run, "doc_id long, locator long, n_shingles long, set_id binary, minima binary")
 
 
 def _branch(rows: DataFrame, trees: int = 0) -> DataFrame:
@@ -226,8 +231,8 @@ def _confirm(texts: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame
                 found = shingles(words(*flat(part.column("text")), lower=True), SHINGLE)
                 full = np.flatnonzero(np.diff(found.first))
                 own = np.array(_set_ids(found.hash, found.first[full]) if len(full) else [], object)
-                asked = np.array([x[8:] for x in part.column("set_id").to_pylist()], object)[full]
-                # A doc_id may stand for several texts: only the one with this set belongs here.
+                asked = np.array([x[9:] for x in part.column("set_id").to_pylist()], object)[full]
+                # A locator may stand for several texts: only the one with this set belongs here.
                 for at in full[own == asked]:
                     parts.append((part.column("set_id")[int(at)].as_py(), found.hash[found.first[at]: found.first[at + 1]]))
             parts = sorted(dict(parts).items(), key=lambda x: x[0])
@@ -250,16 +255,19 @@ def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     grouped = proposed.unionByName(proposed.select(F.col("root").alias("node"), "root").distinct())
     sizes = grouped.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = materialised(
-        grouped.join(sizes, "root").join(sets.select(F.col("set_id").alias("node"), "doc_id"), "node").select(
-            F.xxhash64("root").alias("family"), F.col("node").alias("set_id"), "doc_id", "blocks",
+        grouped.join(sizes, "root").join(sets.select(F.col("set_id").alias("node"), "locator"), "node").select(
+            F.xxhash64("root").alias("family"), F.col("node").alias("set_id"), "locator", "blocks",
             (F.col("node") == F.col("root")).alias("pivot"),
             F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")), "members")
     # The pivot is a member of every block, so what matches it is connected across blocks.
     dealt = members.withColumn("block", F.explode(F.when(
         F.col("pivot"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))))
     # The corpus is large and the members may be few or many: the join is the same at every size.
-    texts = materialised(documents.select(F.col("doc_id").cast("long"), "text").join(
-        members.select("doc_id", "set_id").hint("merge"), "doc_id").select("set_id", "text"), "texts")
+    # Copies of a text without doc_id have one locator, so one of them stands for all.
+    located = documents.filter("doc_id is not null").select(_locator(), "text").unionByName(
+        documents.filter("doc_id is null").select(_locator(), "text").distinct())
+    texts = materialised(located.join(
+        members.select("locator", "set_id").hint("merge"), "locator").select("set_id", "text"), "texts")
     links = materialised(_confirm(texts, dealt.select("family", "block", "set_id"), ["family", "block"]), "confirmed")
     # In families of several blocks, whatever is not connected with the pivot meets every block.
     wide = members.filter("blocks > 1")
@@ -281,6 +289,30 @@ def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     return links.unionByName(across)
 
 
+def _judged(documents: DataFrame) -> DataFrame:
+    """The columns of ``near_duplicates`` and ``locator``."""
+    rows = materialised(sketches(documents), "sketches")
+    # Ids of sets start with their smallest doc_id, so the smallest set of a group names the group. Sets that
+    # only texts without doc_id have come last.
+    rank = F.coalesce("doc_id", F.lit(0)).bitwiseXOR(F.lit(-(1 << 63)))
+    sets = materialised(rows.filter("set_id is not null").groupBy(F.col("set_id").alias("content")).agg(
+        F.min("doc_id").alias("doc_id"), F.min("locator").alias("locator"), F.min("minima").alias("minima")).select(
+        F.concat(F.when(F.col("doc_id").isNull(), F.unhex(F.lit("01"))).otherwise(F.unhex(F.lit("00"))),
+                 F.unhex(F.lpad(F.hex(rank), 16, "0")), "content").alias("set_id"),
+        "content", F.coalesce("doc_id", "locator").alias("locator"), "minima"), "sets")
+    roots = components(_links(documents, sets)).withColumnsRenamed({"node": "set_id"})
+    first = F.when(F.hex(F.substring("root", 1, 1)) == "00", F.conv(F.hex(F.substring("root", 2, 8)), 16, -10).cast(
+        "long").bitwiseXOR(F.lit(-(1 << 63))))
+    groups = sets.select("set_id", "content", "locator").join(roots, "set_id", "left").withColumn(
+        "root", F.coalesce("root", "set_id")).select(
+        "content", first.alias("component_id"), F.when(F.col("root") == F.col("set_id"), F.col("locator")).alias("chosen"))
+    nameless = F.col("component_id").isNull() & F.col("set_id").isNotNull()
+    return rows.join(groups, rows["set_id"] == groups["content"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.when(nameless, rows["locator"].eqNullSafe(F.col("chosen"))).otherwise(
+            F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id"))).alias("kept"), rows["locator"])
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """The group of near duplicates of every document.
 
@@ -289,23 +321,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     smallest ``doc_id`` that can be reached over links, and ``kept`` tells whether the document is
     the one. A null or empty text has no shingles and is linked with nothing. Every row gives a row,
     also if it repeats another.
+
+    Rows without ``doc_id`` are compared like all others. A group in which no row has one has a null
+    ``component_id``, and one of its texts is kept.
     """
-    rows = materialised(sketches(documents), "sketches")
-    # Ids of sets start with their smallest doc_id, so the smallest set of a group names the group.
-    rank = F.coalesce("doc_id", F.lit((1 << 63) - 1)).bitwiseXOR(F.lit(-(1 << 63)))
-    sets = materialised(rows.filter("set_id is not null").groupBy(F.col("set_id").alias("content")).agg(
-        F.min("doc_id").alias("doc_id"), F.min("minima").alias("minima")).withColumn(
-        "set_id", F.concat(F.unhex(F.lpad(F.hex(rank), 16, "0")), "content")), "sets")
-    roots = components(_links(documents, sets)).withColumnsRenamed({"node": "set_id"})
-    first = F.conv(F.hex(F.substring("root", 1, 8)), 16, -10).cast("long").bitwiseXOR(F.lit(-(1 << 63)))
-    groups = sets.select("set_id", "content").join(roots, "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id")).select("content", first.alias("component_id"))
-    return rows.join(groups, rows["set_id"] == groups["content"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return _judged(documents).drop("locator")
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of every group, that of the smallest ``doc_id``."""
-    kept = near_duplicates(documents).filter("kept").select("doc_id").distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """``documents`` with one document of every group, that of the smallest ``doc_id`` if any has one."""
+    kept = materialised(_judged(documents).filter("kept").select(
+        "doc_id", "locator", (F.col("n_shingles") == 0).alias("blank")).distinct(), "kept")
+    named = documents.join(kept.filter("doc_id is not null").select("doc_id"), "doc_id", "left_semi")
+    nameless = documents.filter("doc_id is null").withColumn("_locator", _locator()).join(
+        kept.filter("doc_id is null").select(F.col("locator").alias("_locator"), "blank"), "_locator")
+    return named.select(documents.columns).unionByName(nameless.filter("blank").select(documents.columns)).unionByName(
+        nameless.filter("not blank").dropDuplicates(["_locator"]).select(documents.columns))
