@@ -15,8 +15,12 @@ from tierwise.sources import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those with no text or no letter in it."""
-    return language.identify(docs).filter(f"lang_pred != '{language.UNKNOWN}'").select(docs.columns)
+    """Drop documents without a language: those with no text or no letter in it.
+
+    If no label could be learned from, every text is of unknown language; those with a letter stay.
+    """
+    told = F.col("lang_pred") != language.UNKNOWN
+    return language.identify(docs).filter(told | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tierwise.llm import (
     archives,
     chat,
@@ -306,3 +307,9 @@ def test_empty_tables_give_empty_results(spark, nothing):
                    packing.pack(nothing), language.identify(nothing)):
         assert result.count() == 0
     assert decontaminate.contaminated(nothing.withColumn("text", F.lit("a")), benchmark.limit(0)).count() == 0
+
+
+def test_documents_stay_if_no_language_could_be_learned(spark):
+    rows = [(1, "Some words", None), (2, "été", None), (3, "12 !?", None), (4, None, None), (5, "", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, documents, "").collect()} == {1, 2}
