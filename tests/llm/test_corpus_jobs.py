@@ -209,6 +209,17 @@ def test_benchmark_items_are_found_where_they_are(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == expected
 
 
+def test_benchmark_items_of_a_few_words_are_found(spark):
+    items = {k: " ".join(f"i{k}w{n}" for n in range(k)) for k in (1, 2, 3, 4, 5, 15)}
+    texts = [(k, f"some words before {item.upper()} and behind") for k, item in items.items()]
+    texts += [(100 + k, item) for k, item in items.items()] + [(200, "i4w0 i4w1 i4w2 and i3w0 i3w1"), (201, " ".join(items.values()))]
+    got = decontaminate.contaminated(spark.createDataFrame(texts, "doc_id long, text string"),
+                                     spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    places = {1: 0, 2: 1, 3: 3, 4: 6, 5: 10, 15: 15}
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in got} == {
+        x for k in items for x in ((k, k, 3, k), (100 + k, k, 0, k), (201, k, places[k], k))}
+
+
 def test_every_character_is_packed_once(documents, rows):
     lengths = (64, 256, 1024)
     got = packing.pack(documents, lengths, per_sequence=8).collect()

@@ -86,17 +86,17 @@ class _Items:
 def _search(hash_: np.ndarray, items: _Items) -> dict[int, tuple[float, int, int]]:
     """The best window of one document for each item found: similarity, first word, number of words."""
     best: dict[int, tuple[float, int, int]] = {}
-    n = len(hash_)
-    shingle = min(SHINGLE, n)
-    own = windows(hash_, shingle)
-    hit = np.cumsum(np.concatenate([[0], items.hits(own)]))
-    if not hit[-1]:
-        return best
-    bits = None
-    for size in items.by_size:
+    n, shingle = len(hash_), 0
+    for size in items.by_size:  # ascending, so each length of shingles comes up once
+        if n < min(SHINGLE, size):
+            break
+        if shingle != min(SHINGLE, size):
+            shingle, bits = min(SHINGLE, size), None
+            own = windows(hash_, shingle)
+            hit = np.cumsum(np.concatenate([[0], items.hits(own)]))
         width = min(size, n)
         count = width - shingle + 1
-        needed = SIMILARITY * max(1, size - SHINGLE + 1)
+        needed = SIMILARITY * (size - shingle + 1)
         # A similar window shares this many shingles with its item, so others need no hash.
         starts = np.flatnonzero(hit[count:] - hit[:-count] >= needed)
         if not len(starts):
@@ -123,11 +123,13 @@ def _passages(documents: DataFrame, items: _Items) -> DataFrame:
             found = words(*flat(pc.utf8_lower(part.column("text"))))
             counts = np.diff(found.first)
             # Whole shingles of all texts at once; only texts with one that an item has are looked at.
-            rows = np.repeat(np.arange(len(counts)), np.maximum(0, counts - SHINGLE + 1))
-            every = windows(found.hash, SHINGLE)
-            every = every[ranges(found.first[:-1], np.maximum(0, counts - SHINGLE + 1))] if len(rows) else every[:0]
-            asked = np.union1d(rows[items.hits(every)], np.flatnonzero((counts > 0) & (counts < SHINGLE)))
-            out = [(part.column("doc_id")[int(r)].as_py(), items.ids[i], *place) for r in asked
+            asked = np.zeros(len(counts), bool)
+            for shingle in sorted({min(SHINGLE, size) for size in items.by_size}):
+                held = np.maximum(0, counts - shingle + 1)
+                if held.any():
+                    every = windows(found.hash, shingle)[ranges(found.first[:-1], held)]
+                    asked[np.repeat(np.arange(len(counts)), held)[items.hits(every)]] = True
+            out = [(part.column("doc_id")[int(r)].as_py(), items.ids[i], *place) for r in np.flatnonzero(asked)
                    for i, place in sorted(_search(found.hash[found.first[r]: found.first[r + 1]], items).items())]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)],
@@ -141,7 +143,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     The likeness of a window of as many words as the item has (all words, if the document is
     shorter) is the sum of the smaller over the sum of the larger counts of their five-word
-    shingles, in lower case; pairs of at least 0.75 are returned. Texts that are null or without
+    shingles, in lower case (an item of fewer words is one shingle of its own length); pairs of at least 0.75 are returned. Texts that are null or without
     words, on either side, match nothing. Repeated rows of ``documents`` are reported again.
     """
     spark = documents.sparkSession
