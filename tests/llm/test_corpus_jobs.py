@@ -279,6 +279,14 @@ def test_languages_are_told_apart(spark):
     assert len({tuple(c) for c in code}) == 12
 
 
+@pytest.mark.parametrize("classes", range(2, 13))
+def test_codewords_differ_for_any_number_of_languages(classes):
+    code = language.codewords(classes)
+    assert len({tuple(c) for c in code}) == classes
+    assert (abs(code.sum(axis=0)) < classes).all()
+    assert len({tuple(c * c[0]) for c in code.T}) == code.shape[1]
+
+
 def test_each_speaker_has_an_example_with_its_own_turns_learned(spark):
     # A made-up conversation of three speakers, with a repeated row, a null text and an unnamed speaker.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hello"), (1, 2, "bob", "Hi"), (1, 2, "bob", "Hi"), (1, 3, "ann", None),

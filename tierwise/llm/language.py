@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,8 @@ def codewords(classes: int, length: int = 63, seed: int = 7) -> np.ndarray:
         splits = np.arange(1, 1 << (classes - 1))
         return np.where(splits >> np.arange(classes)[:, None] & 1, 1, -1)
     rng, columns = np.random.default_rng(seed), {}
-    while len(columns) < max(length, int(10 * np.log2(classes))):
+    balanced = comb(classes, classes // 2) // (1 if classes % 2 else 2)  # so many splits exist
+    while len(columns) < min(balanced, max(length, int(10 * np.log2(classes)))):
         c = rng.permutation(np.where(np.arange(classes) % 2, 1, -1))
         columns[tuple(c * c[0])] = c
     return np.array(list(columns.values())).T
