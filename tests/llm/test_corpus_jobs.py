@@ -299,6 +299,19 @@ def test_each_speaker_has_an_example_with_its_own_turns_learned(spark):
     assert got["bob"].text.startswith("<|system|>\nBe kind.<|end|>\n<|user:ann|>\nHello<|end|>\n<|assistant|>\nHi")
 
 
+def test_each_part_of_a_long_conversation_begins_with_its_instructions(spark):
+    # A made-up conversation over three parts, with a second instruction in the middle one.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "a"), (1, 4, "bob", "b"), (1, 5, "system", "Be brief."), (1, 9, "ann", "c")]
+    got = {(r.speaker, r.part): r for r in chat.perspectives(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), span=4).collect()}
+    kind, brief = "<|system|>\nBe kind.<|end|>\n", "<|system|>\nBe brief.<|end|>\n"
+    assert {part: r.text for (speaker, part), r in got.items() if speaker == "ann"} == {
+        0: f"{kind}<|assistant|>\na<|end|>\n", 1: f"{kind}<|user:bob|>\nb<|end|>\n{brief}",
+        2: f"{kind}{brief}<|assistant|>\nc<|end|>\n"}
+    last = got["ann", 2]
+    assert [last.text[m.start: m.end] for m in last["mask"]] == ["c<|end|>"]
+
+
 def test_arc_files_of_both_versions_become_warc(spark):
     def capture(number: int, payload: bytes, fields: str) -> bytes:
         block = f"HTTP/1.0 200 OK\r\nX-Capture-Number: {number}\r\n\r\n".encode() + payload

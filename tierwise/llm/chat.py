@@ -34,14 +34,21 @@ def perspectives(conversations: DataFrame, span: int = SPAN) -> DataFrame:
     text; repeated rows count once. A null text is empty, and a null or empty role is a participant named
     ``unknown``. A conversation of system turns only has no participant and no example. Longer
     conversations give one example for every ``span`` turn numbers, so none is gathered in whole;
-    ``part`` numbers them.
+    ``part`` numbers them. Each begins with the system turns of the parts before it, so the instructions
+    that hold for its turns are there.
     """
     role = F.coalesce(F.when(F.trim("role") != "", F.col("role")), F.lit(UNNAMED))
     turns = conversations.select("conv_id", F.col("turn").cast("long"), role.alias("role"),
                                  F.coalesce("text", F.lit("")).alias("text")).distinct()
     speakers = turns.filter(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("speaker")).distinct()
-    parts = turns.groupBy("conv_id", F.floor(F.coalesce("turn", F.lit(0)) / span).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    part = F.floor(F.coalesce("turn", F.lit(0)) / span).alias("part")
+    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    instructions = turns.filter(F.col("role") == SYSTEM).groupBy(F.col("conv_id").alias("_of")).agg(
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text", part))).alias("system"))
+    earlier = F.transform(F.filter("system", lambda t: t["part"] < F.col("part")),
+                          lambda t: F.struct(t["turn"].alias("turn"), t["role"].alias("role"), t["text"].alias("text")))
+    parts = parts.join(instructions, F.col("conv_id").eqNullSafe(F.col("_of")), "left").select(
+        "conv_id", "part", F.when(F.col("system").isNull(), F.col("turns")).otherwise(F.concat(earlier, "turns")).alias("turns"))
     rendered = parts.join(speakers.withColumnRenamed("conv_id", "_conv"), F.col("conv_id").eqNullSafe(F.col("_conv"))
                           ).select("conv_id", "speaker", "part", F.transform(
                               "turns", lambda t: _rendered(t, F.col("speaker"))).alias("turns"))
