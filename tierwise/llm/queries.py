@@ -12,6 +12,7 @@ from tierwise.llm import (
     decontaminate,
     fingerprint,
     language,
+    licenses,
     line_dedup,
     near_dedup,
     packing,
@@ -78,3 +79,15 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Take passages that an earlier document holds out of every document; report what is left by its digest."""
     cleaned = phrase_dedup.without_repeated_passages(_table(spark, base_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find licence notices in every document: how often the four base phrases stand in it, and all labels."""
+    base = F.filter("places", lambda place: place["label"].isin([notice.label for notice in licenses.BASE]))
+    found = licenses.scan(_table(spark, base_dir, "documents")).withColumn("base", base)
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct("places.label")), ",").alias("labels"), "score")
