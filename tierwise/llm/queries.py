@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierwise.llm import (
     chat,
     decontaminate,
+    filter_audit,
     fingerprint,
     language,
     licenses,
@@ -91,3 +92,8 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_max("base.start").cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_distinct("places.label")), ",").alias("labels"), "score")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from the documents of every language, in each of their 120 orders."""
+    return filter_audit.audit(spark, table_path(base_dir, "documents"), _table(spark, base_dir, "labels"))
