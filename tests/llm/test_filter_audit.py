@@ -69,10 +69,11 @@ def test_all_orders_as_if_applied_one_after_another(spark, tmp_path):
     assert {(r.part, r.filter_order, r.step): tuple(r)[3:] for r in got} == expected
 
 
-def test_missing_and_repeated_ids(spark, tmp_path):
+def test_missing_and_repeated_ids_in_a_single_file(spark, tmp_path):
     path = str(tmp_path / "documents")
     rows = [(None, "same", "a"), (4, "same", "a"), (4, "same", "b"), (9, "same", "a"), (None, "other", "a")]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(path)
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1).write.parquet(path)
+    path = str(next((tmp_path / "documents").glob("*.parquet")))
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     counts = {(r.part, r.failed & 16): r.n for r in filter_audit.count_failures(spark, path, labels).collect()}
     assert counts == {("a", 16): 2, ("a", 0): 2, ("b", 0): 1}

@@ -92,7 +92,8 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, root: str
     documents = spark.read.parquet(path)
     files = max(1, math.ceil(len(documents.inputFiles()) / BATCHES))
     marks = materialised(_marks(labels), "marks")
-    facts = (spark.readStream.schema(documents.schema).option("maxFilesPerTrigger", files).parquet(path)
+    pattern = f"{path[:-1]}[{path[-1]}]"  # a plain path would have to be a folder, not a single file
+    facts = (spark.readStream.schema(documents.schema).option("maxFilesPerTrigger", files).parquet(pattern)
              .selectExpr("doc_id", "coalesce(lang, '') as part", "coalesce(text, '') as text")
              .selectExpr("*", r"regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+', 0) as words")
              .selectExpr("doc_id", "part", "unhex(sha2(text, 256)) as digest", f"{_FAILED} as failed")
