@@ -10,23 +10,23 @@ from __future__ import annotations
 
 import json
 import math
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import permutations
 
 import pandas as pd
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tierwise.llm.shared import materialised
 from tierwise.session import run_dir
+from tierwise.sources.tables import read_if_there
 
 FILTERS = "ABCDE"
 COPY = 16   # the bit of filter E; A to D have 1, 2, 4 and 8
 BATCHES = 4
+BUCKET_TEXTS = 5_000
 LAST = (1 << 63) - 1  # stands for a missing doc_id
 
 _FAILED = r"""
@@ -34,46 +34,43 @@ _FAILED = r"""
     + if(100L * size(array_distinct(words)) < 80L * size(words), 2, 0)
     + if(100L * char_length(regexp_replace(text, '[^A-Z]+', '')) > 10L * char_length(text), 4, 0)
     + if(text rlike '[#$%&*|]', 8, 0)"""
-_COMBINED = "digest binary, failed int, part string, marks int, doc_id long, n long, n_least long"
+_COMBINED = "bucket long, digest binary, failed int, part string, marks int, doc_id long, n long, n_least long"
 _CHANGE = "part string, failed int, marks int, n long"
-_STATE = "doc_id long, held array<struct<part: string, marks: int, n: bigint>>"
+_HELD = ["digest", "failed", "part", "marks", "doc_id"]
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows of one text, part and marks as one row, so that a text with very many copies stays small."""
-    keys = ["digest", "failed", "part", "marks"]
+    keys = ["bucket", "digest", "failed", "part", "marks"]
     for frame in frames:
         frame["n_least"] = frame["doc_id"] == frame.groupby(keys)["doc_id"].transform("min")
         yield frame.groupby(keys, as_index=False).agg(
             doc_id=("doc_id", "min"), n=("doc_id", "size"), n_least=("n_least", "sum"))
 
 
-@lru_cache(4096)
-def _frame(changes: frozenset) -> pd.DataFrame:
-    return pd.DataFrame([(*key, n) for key, n in changes], columns=["part", "failed", "marks", "n"])
-
-
 def _hold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count new rows of one text as copies, all but those with the smallest id; correct earlier counts."""
-    before, held = state.get if state.exists else (LAST + 1, [])
-    least, holders, changes, failed = before, Counter({(part, marks): n for part, marks, n in held}), Counter(), 0
-    for frame in frames:
-        for failed, part, marks, doc_id, n, n_least in zip(*(frame[c].tolist() for c in (
-                "failed", "part", "marks", "doc_id", "n", "n_least"))):
-            changes[part, failed | COPY, marks] += n
-            if doc_id < least:
-                least, holders = doc_id, Counter()
-            if doc_id == least:
-                holders[part, marks] += n_least
-    moved = Counter(holders)
-    moved.subtract({(part, marks): n for part, marks, n in held})
-    for (part, marks), n in moved.items():
-        changes[part, failed, marks] += n
-        changes[part, failed | COPY, marks] -= n
-    state.update((least, [(part, marks, n) for (part, marks), n in holders.items()]))
-    yield _frame(frozenset((k, n) for k, n in changes.items() if n))
+    """Count new rows as copies, all but those with the smallest id of their text; take earlier ones back.
+
+    One state holds the texts of a bucket, so that they are handled in whole arrays.
+    """
+    new = pd.concat(frames, ignore_index=True)
+    old = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else new[[*_HELD, "n"]].head(0)
+    known = pd.concat([old, new[[*_HELD, "n_least"]].rename(columns={"n_least": "n"})], ignore_index=True)
+    least = known["doc_id"] == known.groupby("digest")["doc_id"].transform("min")
+    held = known[least].groupby(_HELD, as_index=False)["n"].sum()
+    table = pa.Table.from_pandas(held, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as out:
+        out.write_table(table)
+    state.update((sink.getvalue().to_pybytes(),))
+    moved = [new.assign(failed=new["failed"] | COPY)]
+    for rows, sign in ((held, 1), (old, -1)):
+        moved += [rows.assign(n=sign * rows["n"]), rows.assign(n=-sign * rows["n"], failed=rows["failed"] | COPY)]
+    columns = ["part", "failed", "marks"]
+    changes = pd.concat([rows[[*columns, "n"]] for rows in moved]).groupby(columns, as_index=False)["n"].sum()
+    yield changes[changes["n"] != 0]
 
 
 def _marks(labels: DataFrame) -> DataFrame:
@@ -82,6 +79,16 @@ def _marks(labels: DataFrame) -> DataFrame:
     return labels.filter("doc_id is not null and (quality = 1 or toxic = 1)").groupBy("doc_id").agg(F.expr(bits))
 
 
+def _buckets(documents: DataFrame, path: str) -> int:
+    """How many buckets share the texts: by the number of documents at first, and the same from then on."""
+    known = read_if_there(documents.sparkSession, path, "buckets long").first()
+    if known is None:
+        found = documents.agg(F.expr(f"count(*) div {BUCKET_TEXTS} + 1").alias("buckets"))
+        found.write.parquet(path)
+        known = found.first()
+    return known[0]
+
+
 def count_failures(spark: SparkSession, path: str, labels: DataFrame, root: str | None = None) -> DataFrame:
     """``(part, failed, marks, n)``: documents by language, set of failed filters and marks.
 
@@ -91,6 +98,7 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, root: str
     root = root or run_dir(spark, "filter-audit")
     documents = spark.read.parquet(path)
     files = max(1, math.ceil(len(documents.inputFiles()) / BATCHES))
+    buckets = _buckets(documents, f"{root}/buckets")
     marks = materialised(_marks(labels), "marks")
     pattern = f"{path[:-1]}[{path[-1]}]"  # a plain path would have to be a folder, not a single file
     facts = (spark.readStream.schema(documents.schema).option("maxFilesPerTrigger", files).parquet(pattern)
@@ -98,9 +106,9 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, root: str
              .selectExpr("*", r"regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+', 0) as words")
              .selectExpr("doc_id", "part", "unhex(sha2(text, 256)) as digest", f"{_FAILED} as failed")
              .join(marks, "doc_id", "left")
-             .selectExpr("digest", "failed", "part", "coalesce(marks, 0) as marks", f"coalesce(doc_id, {LAST}) as doc_id"))
-    changes = facts.mapInPandas(_combine, _COMBINED).groupBy("digest").applyInPandasWithState(
-        _hold, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
+             .selectExpr(f"pmod(xxhash64(digest), {buckets}L) as bucket", "digest", "failed", "part", "coalesce(marks, 0) as marks", f"coalesce(doc_id, {LAST}) as doc_id"))
+    changes = facts.mapInPandas(_combine, _COMBINED).groupBy("bucket").applyInPandasWithState(
+        _hold, _CHANGE, "held binary", "append", GroupStateTimeout.NoTimeout)
 
     def add(batch: DataFrame, number: int) -> None:
         # A batch that runs again writes the same rows again; they are told apart by its number.
@@ -114,12 +122,7 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, root: str
             "checkpointLocation", f"{root}/progress").start().awaitTermination()
     finally:
         spark.conf.unset(_STORE) if before is None else spark.conf.set(_STORE, before)
-    try:
-        counts = spark.read.schema(f"{_CHANGE}, batch int").parquet(f"{root}/counts")
-    except AnalysisException as error:  # no file, so no batch
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        counts = spark.createDataFrame([], f"{_CHANGE}, batch int")
+    counts = read_if_there(spark, f"{root}/counts", f"{_CHANGE}, batch int")
     return counts.distinct().groupBy("part", "failed", "marks").agg(F.sum("n").alias("n")).filter("n > 0")
 
 
