@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.columns import decode_name
 from tierwise.plans import fold
-from tierwise.plans.store import CommitConflict, SnapshotStore
+from tierwise.plans.store import CommitConflict, SnapshotStore, differences
+from tierwise.schemas import ACCESS_LOG
 
 NOW = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -61,3 +62,45 @@ def test_only_invalid_bytes_are_dropped_from_names(spark):
     got = spark.createDataFrame([(k, bytearray(n)) for k, n in enumerate(names)], "k int, name binary").orderBy("k").select(
         decode_name(F.col("name")).alias("n")).collect()
     assert [r.n for r in got] == [n.decode("utf-8", "ignore") for n in names]
+
+
+def _files(spark, *rows):
+    return spark.createDataFrame(rows, "inode long, path string, current_pool string, last_access timestamp")
+
+
+def test_only_changed_rows_are_written_and_the_newest_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tierwise.plans.store.MERGE_AFTER", 2)
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.initialise(_files(spark, *((k, f"f{k}", "a", NOW) for k in range(50))))
+    for batch, changed in enumerate(([(3, "new", False), (4, "f4", True)], [(3, "newer", False), (99, "f99", False)],
+                                     [(99, "f99", True), (4, "back", False)])):
+        rows = [(inode, path, "b", NOW, gone) for inode, path, gone in changed]
+        change = spark.createDataFrame(rows, "inode long, path string, current_pool string, last_access timestamp, gone boolean")
+        full = store.read().limit(0)
+        store.update(lambda state, base, c=change, f=full: (f.unionByName(c, allowMissingColumns=True), None), NOW, "job", batch)
+    written = [r.changes for r in store.commits().orderBy("version").collect()]
+    assert [path and spark.read.parquet(path).count() for path in written] == [None, 2, 2, None]  # then merged
+    assert {r.inode: r.path for r in store.read(2).collect()} == {
+        **{k: f"f{k}" for k in range(50) if k != 4}, 3: "newer", 99: "f99"}
+    assert {r.inode: r.path for r in store.read().collect()} == {**{k: f"f{k}" for k in range(50)}, 3: "newer", 4: "back"}
+
+
+def test_differences_lead_from_one_state_to_the_other(spark):
+    before = _files(spark, (1, "a", None, NOW), (2, "b", "x", NOW), (3, "c", "x", NOW))
+    after = _files(spark, (1, "a", None, NOW), (2, "b", None, NOW), (4, "d", "x", NOW))
+    got = {(r.inode, r.current_pool, r.gone) for r in differences(before, after).collect()}
+    assert got == {(2, None, False), (3, "x", True), (4, "x", False)}
+
+
+def test_a_late_row_below_folded_ids_is_folded_once(spark, tmp_path):
+    def log(*ids):
+        return spark.createDataFrame([(k, 5, 1, "f1", NOW) for k in ids], ACCESS_LOG)
+
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.initialise(_files(spark, (7, "f7", "a", NOW)))
+    early = NOW - dt.timedelta(days=1)  # nothing is due for evaluation, so counts stay
+    counts = []
+    for ids in ((10, 11, 12, 13), (10, 11, 12, 13, 2, 3, 4, 5), (2, 3, 12)):
+        fold.run_fold(spark, SnapshotStore(spark, store.root), log(*ids), early)
+        counts.append({r.inode: r.access_freq for r in store.read().collect()}[1])
+    assert counts == [2, 4, 4]

@@ -39,6 +39,12 @@ def remaining_metadata(state: DataFrame, kept: DataFrame) -> DataFrame:
         .select(*state.columns)
 
 
+def removed_metadata(state: DataFrame, kept: DataFrame) -> DataFrame:
+    """State rows whose path a kept deletion names."""
+    return state.join(kept.select(F.col("raw_path").alias("path")).distinct(), "path", "left_semi") \
+        .select(*state.columns)
+
+
 def remaining_log(log: DataFrame, kept: DataFrame) -> DataFrame:
     """Log rows not removed: no kept deletion of their path at or after their access.
 

@@ -210,6 +210,13 @@ class FoldOutcome:
         """The new state: path winners, original columns only."""
         return self.flagged.filter("kept").select(*self.columns)
 
+    @property
+    def touched(self) -> DataFrame:
+        """All rows, with ``changed`` for those that the fold changed and ``gone`` for those it dropped."""
+        gone = ~F.col("kept")
+        return self.flagged.select(*self.columns, gone.alias("gone"), (
+            gone | F.col("in_log") | F.col("cancelled") | F.col("evaluated")).alias("changed"))
+
     def summary(self, cfg: TieringConfig = DEFAULT) -> DataFrame:
         """One row of counts reported by the fold."""
         kept = F.col("kept")

@@ -1,8 +1,8 @@
 """Log-to-state queries: rollups, the upsert, cancellation, cleanup, evaluation, the fold.
 
 Each query takes ``(spark, base_dir)`` plus keyword parameters and returns a
-DataFrame; ``run_fold`` is the job that consumes the log by id watermark
-and commits a new state version. The ``*_SQL`` constants restate each
+DataFrame; ``run_fold`` is the job that folds each log row once and commits
+what it changes. The ``*_SQL`` constants restate each
 query in DuckDB SQL over tables registered under their own names; the tests
 compare both.
 """
@@ -280,20 +280,25 @@ def log_after_watermark(spark: SparkSession, base_dir: str, watermark: int | Non
 
 def run_fold(spark: SparkSession, store: SnapshotStore, log: DataFrame, now: _dt.datetime,
              cfg: TieringConfig = DEFAULT, monotonic_last_access: bool = False) -> Commit:
-    """Fold every log row above the committed watermark and commit a new version.
+    """Fold every log row that was not folded before and commit what changes.
 
-    The watermark of the new version is the greatest id that was folded;
-    a rerun after a failure reads the same committed version and the same
-    rows, so it writes the same state. The first fold evaluates the files even
-    if the log is empty.
+    Rows are told by their id, whichever run or stream has folded them, so a late row counts once even if
+    greater ids were folded before it, and a rerun after a failure folds the same rows. Only a store that
+    was seeded with a watermark takes the rows up to it as folded. The first fold evaluates the files even if
+    the log is empty.
     """
-    base = store.latest()
-    if base is None:
+    if store.latest() is None:
         raise FileNotFoundError("seed the store before folding")
-    pending = log if base.watermark is None else log.filter(F.col("id") > F.lit(base.watermark))
-    top = pending.agg(F.max("id")).collect()[0][0]
-    if top is None and base.watermark is not None:
-        return base
-    batch = pending if top is None else pending.filter(F.col("id") <= F.lit(top))
-    outcome = ops.fold(batch, store.read(base.version), now, cfg, monotonic_last_access)
-    return store.write(outcome.state, base.version + 1, top, now, "fold")
+    seed = store.commits().filter("version = 0").first()["watermark"]
+    pending = log if seed is None else log.filter(F.col("id") > F.lit(seed))
+
+    def changes(state: DataFrame, rows: DataFrame) -> DataFrame:
+        touched = ops.fold(rows, state, now, cfg, monotonic_last_access).touched
+        return touched.filter("changed").drop("changed")
+
+    top = pending.agg(F.max("id")).first()[0]
+    done = store.apply(pending, "id", lambda state, rows: (changes(state, rows), None), now, "fold", watermark=top, label="fold")
+    base = store.latest()
+    if done is None and base.watermark is None:
+        return store.write(changes(store.read(), pending), base.version + 1, None, now, "fold")
+    return done or base

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.config import DEFAULT, DEFAULT_NOW, TieringConfig
 from tierwise.operators import results as ops
-from tierwise.plans.store import Commit, SnapshotStore, opened
+from tierwise.operators import traffic
+from tierwise.plans.store import Commit, SnapshotStore, differences, opened
 from tierwise.schemas import CORE_COLUMNS, METADATA_COLUMNS, MIGRATION_RESULTS
 from tierwise.session import shared_dir
 from tierwise.sources.tables import read_table
@@ -190,6 +191,11 @@ def migration_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.running_totals(_results(spark, base_dir))
 
 
+def migration_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files and bytes that migrations moved per hour between each pair of pools."""
+    return traffic.migration_traffic(_results(spark, base_dir), _meta(spark, base_dir))
+
+
 def reset_doc_variant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documented in-place reset: score zeroed, evaluation time kept (core columns)."""
     return ops.reset_in_place_doc_variant(_meta(spark, base_dir).select(*CORE_COLUMNS), _results(spark, base_dir))
@@ -209,6 +215,6 @@ def run_apply_results(spark: SparkSession, store: SnapshotStore, results: DataFr
         merged = ops.apply_results(state, own, "RFOI", cfg)
         stamped = ops.stamp_updated(state, merged, now).select("inode", "updated_at")
         merged = merged.drop("updated_at").join(stamped, "inode").select(*METADATA_COLUMNS)
-        return merged, ops.close_history(store.history(), own)
+        return differences(state, merged), ops.close_history(store.history(), own)
 
     return store.apply(results, "result_id", change, now, "results", batch, label="results")

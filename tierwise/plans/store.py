@@ -3,6 +3,9 @@
 Layout under a root folder (any Hadoop file system):
 
 * ``state/v=<N>-<attempt>/`` - the complete file state after run N;
+* ``changes/<attempt>/`` - only the rows that run N changed or removed (column
+  ``gone``), where that is all a job hands over; the state is then the last
+  complete one with the newest change of every file;
 * ``_commits/<N>.json`` - one small record per committed run: version, folder
   of the state, the access-log id watermark that it includes, the evaluation
   time, and which batch of which source it applied;
@@ -50,7 +53,10 @@ _COMMIT = T.StructType([
     T.StructField("high", T.LongType()),
     T.StructField("history", T.StringType()),
     T.StructField("claims", T.StringType()),
+    T.StructField("changes", T.StringType()),
 ])
+GONE = "gone"
+MERGE_AFTER = 100  # sets of changes; the next one is merged into a complete state
 _CLAIMED = ("inode long, path string, current_pool string, target_pool string, worker_id string, "
             "claimed_at timestamp, lease_until timestamp")
 
@@ -97,14 +103,33 @@ class SnapshotStore:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The state of ``version`` (default: the latest committed one)."""
-        if version is None:
-            found = self.latest()
-            path = found.path if found else None
-        else:
-            path = next((r["path"] for r in self.commits().filter(F.col("version") == version).collect()), None)
+        path, changes = self._parts(version)
         if path is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self.spark.read.schema(self.schema).parquet(path)
+        state = self.spark.read.schema(self.schema).parquet(path)
+        if not changes:
+            return state
+        names = self.schema.names
+        marked = T.StructType([*self.schema, T.StructField(GONE, T.BooleanType()), T.StructField("since", T.LongType())])
+        newest = self.spark.read.schema(marked).parquet(*changes).groupBy("inode").agg(
+            F.max_by(F.struct(*names, GONE), "since").alias("row"))
+        return state.join(newest, "inode", "left_anti").select(*names).unionByName(
+            newest.filter(f"not row.{GONE}").select(*(f"row.{name}" for name in names)))
+
+    def _parts(self, version: int | None) -> tuple[str | None, list[str]]:
+        """The complete state that ``version`` builds on, and the changes since then."""
+        upto = self.commits() if version is None else self.commits().filter(F.col("version") <= version)
+        last = upto.orderBy(F.desc("version")).first()
+        if last is None or version not in (None, last["version"]):
+            return None, []
+        since = upto.filter((F.col("path") == last["path"]) & F.col("changes").isNotNull())
+        return last["path"], [r["changes"] for r in since.select("changes").collect()]
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        """The latest state with ``changes`` made to it."""
+        names = self.schema.names
+        return self.read().join(changes, "inode", "left_anti").select(*names).unionByName(
+            changes.filter(~F.col(GONE)).select(*names))
 
     def _save(self, table: DataFrame | str | None, name: str) -> str | None:
         if table is None or isinstance(table, str):
@@ -144,14 +169,24 @@ class SnapshotStore:
         """Write ``state`` as ``version`` and commit it; raises :class:`CommitConflict` if it exists.
 
         Without ``state`` the latest one stays. The other tables are committed together with it. A
-        table given as a path is read where it lies and never changed. Columns beyond the schema are
+        table given as a path is read where it lies and never changed. A ``state`` with a boolean column
+        ``gone`` holds only changed rows, at most one per file, and those to remove; just these are written.
+        Columns beyond the schema are
         kept in the files at the commit's ``path``; :meth:`read` leaves them out.
         """
+        changes = None
+        if isinstance(state, DataFrame) and GONE in state.columns:
+            path, earlier = self._parts(None)
+            if len(earlier) < MERGE_AFTER:
+                changes = f"{self.root}/changes/v={version:08d}-{uuid.uuid4().hex[:12]}"
+                state.select(*self.schema.names, GONE, F.lit(version).cast("long").alias("since")).write.parquet(changes)
+            else:
+                state = self._merged(state)
         if state is None:
             path = self.latest().path
         elif isinstance(state, str):
             path = state
-        else:
+        elif changes is None:
             present = set(state.columns)
             path = f"{self.root}/state/v={version:08d}-{uuid.uuid4().hex[:12]}"
             state.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
@@ -162,7 +197,7 @@ class SnapshotStore:
             F.min("key"), F.max("key")).first() if applied else (None, None)
         record = self.spark.createDataFrame([(
             version, watermark, now, label, path, source, batch, applied, low, high,
-            self._save(history, "history"), self._save(claims, "claims"))], _COMMIT)
+            self._save(history, "history"), self._save(claims, "claims"), changes)], _COMMIT)
         self._publish(record.select(F.to_json(F.struct("*"))).first()[0], version)
         return Commit(version, watermark, now, path)
 
@@ -237,6 +272,15 @@ class SnapshotStore:
         return self.write(state, 0, watermark, now, "seed", history=history, claims=claims)
 
 
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns ``before`` into ``after``: rows of files that differ, with ``gone`` for those to remove."""
+    names = after.columns
+    old, new = (df.select("inode", F.struct(*names).alias(side)) for df, side in ((before, "old"), (after, "new")))
+    changed = old.join(new, "inode", "full_outer").filter(~F.col("old").eqNullSafe(F.col("new")))
+    row = F.coalesce("new", "old")
+    return changed.select(row.alias("row"), F.col("new").isNull().alias(GONE)).select("row.*", GONE)
+
+
 def opened(spark: SparkSession, base_dir: str, root: str | None = None) -> SnapshotStore:
     """The store at ``root`` or, by default, a new one in the shared work folder.
 

@@ -3,7 +3,7 @@
 The appended access log is read as a stream; every micro-batch (one per
 trigger interval, 60 seconds by default) folds its rows into the latest
 committed state and, unless the mode is 'off', runs the policy on the
-folded state, committing one new version per batch. A batch that was
+folded state, committing the changed rows once per batch. A batch that was
 committed before a restart is skipped, and so are log rows that are appended
 again later; other jobs may write to the store at the same time. A final ``availableNow`` run drains what is left at shutdown.
 
@@ -24,7 +24,7 @@ from tierwise.config import DEFAULT, TieringConfig
 from tierwise.operators import fold as fold_ops
 from tierwise.operators import policy as policy_ops
 from tierwise.operators.deletes import kept_deletions, remaining_log
-from tierwise.plans.store import SnapshotStore
+from tierwise.plans.store import GONE, SnapshotStore
 from tierwise.schemas import DELETE_EVENTS
 from tierwise.sources.feeds import access_log_stream
 from tierwise.sources.tables import read_if_there
@@ -45,8 +45,8 @@ def cycle_batch(spark: SparkSession, store: SnapshotStore, mode: str, clock: Cal
         def change(state: DataFrame, rows: DataFrame) -> tuple[DataFrame, None]:
             if tombstones is not None:
                 rows = remaining_log(rows, kept_deletions(read_if_there(spark, tombstones, DELETE_EVENTS)))
-            state = fold_ops.fold(rows, state, now, cfg).state
-            return (state if mode == "off" else policy_ops.policy(state, mode, now, cfg).drop("action")), None
+            marked = policy_ops.policy(fold_ops.fold(rows, state, now, cfg).touched, mode, now, cfg)
+            return marked.filter("changed or action is not null").drop("changed", "action"), None
 
         store.apply(batch, "id", change, now, "fold", batch_id, top, f"cycle {mode}")
     return run
@@ -74,8 +74,8 @@ def start_policy(spark: SparkSession, store: SnapshotStore, checkpoint: str, mod
     """Run the policy on the latest state once per ``interval``, whether or not files are accessed."""
     def run(_tick: DataFrame, batch_id: int) -> None:
         now = clock(batch_id)
-        store.update(lambda state, base: (policy_ops.policy(state, mode, now, cfg).drop("action"), base.watermark),
-                     now, "policy", batch_id, f"policy {mode}")
+        store.update(lambda state, base: (policy_ops.policy(state, mode, now, cfg).filter("action is not null").drop(
+            "action").withColumn(GONE, F.lit(False)), base.watermark), now, "policy", batch_id, f"policy {mode}")
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     return (ticks.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

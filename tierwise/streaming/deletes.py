@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwise.operators import deletes as ops
-from tierwise.plans.store import SnapshotStore
+from tierwise.plans.store import GONE, SnapshotStore
 from tierwise.schemas import ACCESS_LOG, DELETE_EVENTS
 from tierwise.sources.feeds import delete_event_stream
 
@@ -37,7 +37,8 @@ def delete_batch(spark: SparkSession, store: SnapshotStore, log_dir: str, tombst
             log = ops.remaining_log(log, earlier)
         result = ops.deletion_outcomes(kept, state, log).withColumn("batch", F.lit(batch_id))
         result.write.mode("overwrite").parquet(f"{outcomes}/batch={batch_id}")
-        store.update(lambda now_state, now_base: (ops.remaining_metadata(now_state, kept), now_base.watermark), base.now,
+        store.update(lambda now_state, now_base: (
+            ops.removed_metadata(now_state, kept).withColumn(GONE, F.lit(True)), now_base.watermark), base.now,
                      "deletes", batch_id, f"deletes {batch_id}")
     return run
 
