@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tierwise.config import DEFAULT, DEFAULT_NOW, TieringConfig
 from tierwise.functions.columns import lit_ts
+from tierwise.operators import backtest
 from tierwise.operators import fold as fold_ops
 from tierwise.operators import policy as ops
 from tierwise.plans.store import Commit, SnapshotStore, opened
@@ -306,3 +307,10 @@ def tiering_cycle(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAUL
     folded = fold_ops.fold(read_table(spark, base_dir, "access_log"),
                            read_table(spark, base_dir, "file_metadata").select(*CORE_COLUMNS), now, cfg).state
     return ops.policy(folded, mode, now, cfg)
+
+
+def policy_backtest(spark: SparkSession, base_dir: str, warm_after: _dt.timedelta = _dt.timedelta(minutes=3),
+                    cold_after: _dt.timedelta = _dt.timedelta(minutes=6)) -> DataFrame:
+    """Reads from each tier, moves and bytes moved per hour, had the recency policy run every minute of the log."""
+    return backtest.recency_backtest(read_table(spark, base_dir, "access_log"),
+                                     read_table(spark, base_dir, "file_metadata"), warm_after, cold_after)
