@@ -37,8 +37,12 @@ _FAILED = r"""
 _COMBINED = "bucket long, digest binary, failed int, part string, marks int, doc_id long, n long, n_least long"
 _CHANGE = "part string, failed int, marks int, n long"
 _HELD = ["digest", "failed", "part", "marks", "doc_id"]
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The state lies on the executors' disks, and each batch saves only what it has changed.
+_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,13 +119,15 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, root: str
         batch.groupBy("part", "failed", "marks").agg(F.sum("n").alias("n")).withColumn("batch", F.lit(number)).coalesce(
             1).write.mode("append").parquet(f"{root}/counts")
 
-    before = spark.conf.get(_STORE, None)
-    spark.conf.set(_STORE, _ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in _STORE}
+    for name, value in _STORE.items():
+        spark.conf.set(name, value)
     try:
         changes.writeStream.foreachBatch(add).trigger(availableNow=True).option(
             "checkpointLocation", f"{root}/progress").start().awaitTermination()
     finally:
-        spark.conf.unset(_STORE) if before is None else spark.conf.set(_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     counts = read_if_there(spark, f"{root}/counts", f"{_CHANGE}, batch int")
     return counts.distinct().groupBy("part", "failed", "marks").agg(F.sum("n").alias("n")).filter("n > 0")
 
