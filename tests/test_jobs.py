@@ -67,6 +67,14 @@ def test_append_to_log_is_idempotent(spark, base, tmp_path):
     assert bag(written.collect()) == bag(ingest_ops.to_log_rows(events, ns).collect())
 
 
+def test_workers_that_share_a_ledger_claim_different_files(spark, base, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    taken = [{r.inode for r in queue.claim_migration_batch(spark, base, worker=w, ledger_dir=ledger).collect()}
+             for w in ("a", "b", "a")]
+    assert taken[0] and taken[1] and not taken[0] & taken[1]
+    assert taken[2] == taken[0]  # a worker's own leases don't block it
+
+
 def test_claim_batch_records_claims_and_pending_history(spark, base, tmp_path):
     meta = read_table(spark, base, "file_metadata")
     claims = read_table(spark, base, "migration_claims")

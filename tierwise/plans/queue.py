@@ -11,7 +11,7 @@ from tierwise.config import COLD_POOL, DEFAULT, DEFAULT_NOW, MOUNT, WARM_POOL, T
 from tierwise.operators import queue as ops
 from tierwise.schemas import MIGRATION_CLAIMS, MIGRATION_HISTORY
 from tierwise.session import run_dir
-from tierwise.sources.tables import read_table
+from tierwise.sources.tables import read_if_there, read_table
 
 _NOW_SQL = "TIMESTAMPTZ '2026-03-01 12:00:00+00'"
 
@@ -117,11 +117,16 @@ def claim_batch(spark: SparkSession, state: DataFrame, claims: DataFrame, ledger
 
 def claim_migration_batch(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,
                           worker: str = DEFAULT_WORKER, batch_size: int = 10,
-                          cfg: TieringConfig = DEFAULT) -> DataFrame:
-    """Claim the next batch for one worker, skipping files under others' live leases."""
-    out = run_dir(spark, "claims")
-    return claim_batch(spark, _meta(spark, base_dir), read_table(spark, base_dir, "migration_claims"),
-                       out, f"{out}/history", worker, now, batch_size, cfg)
+                          cfg: TieringConfig = DEFAULT, ledger_dir: str | None = None) -> DataFrame:
+    """Claim the next batch for one worker, skipping files under others' live leases.
+
+    ``ledger_dir`` is the folder in which all workers record their claims; each sees what the others
+    have claimed before. Without it the claims go to a new folder that no other call reads.
+    """
+    ledger = ledger_dir or run_dir(spark, "claims")
+    claims = read_table(spark, base_dir, "migration_claims").unionByName(
+        read_if_there(spark, f"{ledger}/claims", MIGRATION_CLAIMS))
+    return claim_batch(spark, _meta(spark, base_dir), claims, ledger, f"{ledger}/history", worker, now, batch_size, cfg)
 
 
 def lease_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
