@@ -165,34 +165,72 @@ def _against_pivot(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["node", "set_id", "minima", "b", "alike"])
 
 
+def _compared(nodes: DataFrame) -> DataFrame:
+    """Proposals ``(a, b)`` from small nodes ``(node, set_id, minima)``."""
+    return nodes.select("node", "set_id", "minima").repartition("node").sortWithinPartitions("node", "set_id").mapInArrow(
+        _compare_nodes, "a binary, b binary")
+
+
+def _by_family(judged: DataFrame, linked: DataFrame) -> DataFrame:
+    """Members of large nodes that may be similar to a set of another family, with the node's ``outside`` and ``parts``.
+
+    Sets that the proposals ``linked`` connect are a family. All links within a family are found when it is
+    confirmed, so a node of one family is done. In others, ``outside`` counts the sets that aren't of the
+    largest family, and ``parts`` the small nodes that this family fills.
+    """
+    placed = materialised(judged.filter(F.col("alike") < SETTLED).join(
+        linked.withColumnsRenamed({"a": "set_id", "b": "root"}), "set_id", "left").select(
+        "node", "set_id", "minima", "b", F.xxhash64(F.coalesce("root", "set_id")).alias("family")), "placed")
+    families = placed.groupBy("node", "family").agg(F.count("*").alias("size"))
+    largest = materialised(families.groupBy("node").agg(
+        F.max_by("family", "size").alias("main"), (F.sum("size") - F.max("size")).alias("outside"),
+        F.ceil(F.max("size") / SMALL_NODE).alias("parts")).filter("outside > 0"), "largest-families")
+    return placed.join(largest, "node")
+
+
+def _outsiders_met(nodes: DataFrame) -> DataFrame:
+    """Small nodes in which every set outside a node's largest family meets a part of that family."""
+    part = F.when(F.col("family") == F.col("main"), F.array(F.pmod(F.xxhash64("set_id"), "parts"))).otherwise(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    return nodes.select("node", "set_id", "minima", F.explode(part).alias("part")).select(
+        F.xxhash64("node", "part").alias("node"), "set_id", "minima")
+
+
 def proposals(sets: DataFrame, trees: int = TREES) -> DataFrame:
     """Pairs ``(a, b)`` of set ids that connect all sets which may be similar.
 
     ``sets`` holds ``set_id`` and ``minima``. The members of a large node are first held against the one of
     the smallest ``doc_id``, most likely the text that the others were made from. Those much like it are
-    done: whatever is similar to them is similar enough to it to be tied to it as well. So a group of near copies isn't branched over and over. What is left after the
-    last branching agrees at every position of its path and is tied together as a whole.
+    done: whatever is similar to them is similar enough to it to be tied to it as well. The others are
+    compared only with sets of other families: all with all if few are outside the largest family, and after
+    further branching if many are. So a group of near copies isn't branched over and over. What is left
+    after the last branching agrees at every position of its path and is tied together as a whole.
     """
-    found, nodes = [], _branch(sets, trees)
+    linked, nodes = None, _branch(sets, trees)
     for depth in range(1, DEPTH + 1):
         # Written, so that Spark can split the large nodes when they are joined with their sizes.
         sizes = materialised(nodes.groupBy("node").agg(F.count("*").alias("count"), F.min("set_id").alias("b"))
                              .filter("count > 1"), "node-sizes")
         members = materialised(nodes.join(sizes, "node").join(sets, "set_id").select(
             "node", "set_id", "minima", "count", "b"), "nodes")
-        found.append(members.filter(F.col("count") <= SMALL_NODE).select("node", "set_id", "minima").repartition("node")
-                     .sortWithinPartitions("node", "set_id").mapInArrow(_compare_nodes, "a binary, b binary"))
-        large = members.filter(F.col("count") > SMALL_NODE)
+        found = _compared(members.filter(F.col("count") <= SMALL_NODE))
+        if linked is not None:
+            found = found.unionByName(linked)
         if sizes.filter(F.col("count") > SMALL_NODE).isEmpty():
             break
+        large = members.filter(F.col("count") > SMALL_NODE)
         pivots = large.filter("set_id = b").select("node", F.col("minima").alias("pivot"))
         judged = materialised(large.join(pivots, "node").select("node", "set_id", "minima", "b", "pivot").mapInArrow(
             _against_pivot, "node long, set_id binary, minima binary, b binary, alike double"), "large-nodes")
-        tied = judged if depth == DEPTH else judged.filter(F.col("alike") >= TIED)
-        found.append(tied.select(F.col("set_id").alias("a"), "b"))
-        left = judged.filter(F.col("alike") < SETTLED)
-        nodes, sets = _branch(left.select("node", "set_id", "minima")), left.select("set_id", "minima").distinct()
-    return reduce(DataFrame.unionByName, found)
+        linked = components(found.unionByName(judged.filter(F.col("alike") >= TIED).select(
+            F.col("set_id").alias("a"), "b"))).select(F.col("node").alias("a"), F.col("root").alias("b"))
+        left = materialised(_by_family(judged, linked), "open-nodes")
+        linked = linked.unionByName(_compared(_outsiders_met(left.filter(F.col("outside") <= SMALL_NODE))))
+        left = left.filter(F.col("outside") > SMALL_NODE)
+        found = linked.unionByName(left.select(F.col("set_id").alias("a"), "b"))
+        nodes = materialised(_branch(left.select("node", "set_id", "minima")), "branched")
+        sets = left.select("set_id", "minima").distinct()
+    return found
 
 
 def _exact_roots(values: np.ndarray, first: np.ndarray) -> np.ndarray:
