@@ -15,7 +15,7 @@ from tiering_tables import bag, duck
 
 MODULES = ["tierwise.plans.fold", "tierwise.plans.policy", "tierwise.plans.queue",
            "tierwise.plans.reports", "tierwise.plans.ingest", "tierwise.plans.deletes",
-           "tierwise.plans.results"]
+           "tierwise.plans.results", "tierwise.plans.history"]
 
 
 def _pairs():
