@@ -4,6 +4,10 @@ Pieces are placed from the longest to the shortest. A piece goes to the open
 sequence that it fills best. If it fits in none, a new sequence is opened, of
 the length that costs least for what can still be put in. In the end each
 sequence is cut down to the shortest permitted length that holds its content.
+
+A sequence costs a fixed amount, its length, and attention, which grows with
+the square of the length. Short sequences therefore suit short pieces, and
+long ones are opened only for pieces that need them.
 """
 
 from __future__ import annotations
@@ -13,20 +17,29 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters; about a quarter as many tokens.
 LENGTHS = (4_096, 8_192, 16_384, 32_768)
-#: What a sequence costs besides its length.
+#: What a sequence costs besides its length and attention.
 PER_SEQUENCE = 256
+#: Length at which attention costs as much as everything else that grows with the length.
+ATTENTION = 32_768
 #: Pieces that a task packs together.
 TOGETHER = 50_000
 
 
-def best_fit(sizes: np.ndarray, lengths: Sequence[int], per_sequence: int = PER_SEQUENCE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cost(length: int, per_sequence: int = PER_SEQUENCE, attention: int = ATTENTION) -> float:
+    """What training on one sequence of ``length`` costs."""
+    return per_sequence + length + length * length / attention
+
+
+def best_fit(sizes: np.ndarray, lengths: Sequence[int], per_sequence: int = PER_SEQUENCE,
+             attention: int = ATTENTION) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sequence and the offset in it of each piece, and the length of each sequence."""
     lengths = sorted(lengths)
+    costs = {c: cost(c, per_sequence, attention) for c in lengths}
     sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     room: list[tuple[int, int]] = []
     used: list[int] = []
@@ -37,7 +50,7 @@ def best_fit(sizes: np.ndarray, lengths: Sequence[int], per_sequence: int = PER_
         if at < len(room):
             free, k = room.pop(at)
         else:
-            free = min((c for c in lengths if c >= size), key=lambda c: ((c + per_sequence) / min(c, left), c))
+            free = min((c for c in lengths if c >= size), key=lambda c: (costs[c] / min(c, left), c))
             k = len(used)
             used.append(0)
         sequence[i], offset[i] = k, used[k]
@@ -52,13 +65,15 @@ _PACKED = ("doc_id long, piece int, start long, length long, sequence_id string,
            "offset long")
 
 
-def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS, per_sequence: int = PER_SEQUENCE) -> DataFrame:
+def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS, per_sequence: int = PER_SEQUENCE,
+         attention: int = ATTENTION, size: Column | None = None) -> DataFrame:
     """Where each piece of every document goes: one row per piece.
 
     A document is one piece, unless it is longer than the longest permitted length: then it is cut
-    into pieces of that length and a rest. ``start`` and ``length`` count characters of the text;
-    ``offset`` is the place in the sequence. Null and empty texts have no piece. Every row of
-    ``documents`` is packed, also if it repeats another.
+    into pieces of that length and a rest. ``start`` and ``length`` count characters of the text, or
+    whatever ``size`` counts, such as a column with numbers of tokens; ``lengths`` are in the same unit.
+    ``offset`` is the place in the sequence. Null and empty texts, and null sizes, have no piece. Every
+    row of ``documents`` is packed, also if it repeats another.
 
     Each task packs its own rows, so nothing is shuffled; only the last sequences of a task may stay
     emptier than they could be, and those are cut down.
@@ -75,7 +90,7 @@ def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS, per_sequence: i
         def packed() -> pa.RecordBatch:
             nonlocal round_
             doc, piece, start, size = np.concatenate(held, axis=1)
-            sequence, offset, length = best_fit(size, lengths, per_sequence)
+            sequence, offset, length = best_fit(size, lengths, per_sequence, attention)
             names = np.array([f"{task}-{round_}-{k}" for k in range(len(length))], object)
             round_ += 1
             return pa.RecordBatch.from_arrays([
@@ -100,5 +115,6 @@ def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS, per_sequence: i
         if held:
             yield packed()
 
-    return documents.select(F.col("doc_id").cast("long"), F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n")
+    counted = F.char_length("text") if size is None else size
+    return documents.select(F.col("doc_id").cast("long"), F.coalesce(counted, F.lit(0)).cast("long").alias("n")
                             ).mapInArrow(run, _PACKED)
