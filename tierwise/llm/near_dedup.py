@@ -171,20 +171,18 @@ def _compared(nodes: DataFrame) -> DataFrame:
         _compare_nodes, "a binary, b binary")
 
 
-def _by_family(judged: DataFrame, linked: DataFrame) -> DataFrame:
+def _by_family(judged: DataFrame, families: DataFrame) -> DataFrame:
     """Members of large nodes that may be similar to a set of another family, with the node's ``outside`` and ``parts``.
 
-    Sets that the proposals ``linked`` connect are a family. All links within a family are found when it is
+    Sets with one ``root`` in ``families`` are already connected by proposals. All links within a family are found when it is
     confirmed, so a node of one family is done. In others, ``outside`` counts the sets that aren't of the
     largest family, and ``parts`` the small nodes that this family fills.
     """
-    placed = materialised(judged.filter(F.col("alike") < SETTLED).join(
-        linked.withColumnsRenamed({"a": "set_id", "b": "root"}), "set_id", "left").select(
-        "node", "set_id", "minima", "b", F.xxhash64(F.coalesce("root", "set_id")).alias("family")), "placed")
-    families = placed.groupBy("node", "family").agg(F.count("*").alias("size"))
-    largest = materialised(families.groupBy("node").agg(
+    placed = judged.filter(F.col("alike") < SETTLED).join(families.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "node", "set_id", "minima", "b", F.xxhash64(F.coalesce("root", "set_id")).alias("family"))
+    largest = placed.groupBy("node", "family").agg(F.count("*").alias("size")).groupBy("node").agg(
         F.max_by("family", "size").alias("main"), (F.sum("size") - F.max("size")).alias("outside"),
-        F.ceil(F.max("size") / SMALL_NODE).alias("parts")).filter("outside > 0"), "largest-families")
+        F.ceil(F.max("size") / SMALL_NODE).alias("parts")).filter("outside > 0")
     return placed.join(largest, "node")
 
 
@@ -206,31 +204,33 @@ def proposals(sets: DataFrame, trees: int = TREES) -> DataFrame:
     further branching if many are. So a group of near copies isn't branched over and over. What is left
     after the last branching agrees at every position of its path and is tied together as a whole.
     """
-    linked, nodes = None, _branch(sets, trees)
+    found, families, nodes = [], None, _branch(sets, trees)
     for depth in range(1, DEPTH + 1):
         # Written, so that Spark can split the large nodes when they are joined with their sizes.
         sizes = materialised(nodes.groupBy("node").agg(F.count("*").alias("count"), F.min("set_id").alias("b"))
                              .filter("count > 1"), "node-sizes")
         members = materialised(nodes.join(sizes, "node").join(sets, "set_id").select(
             "node", "set_id", "minima", "count", "b"), "nodes")
-        found = _compared(members.filter(F.col("count") <= SMALL_NODE))
-        if linked is not None:
-            found = found.unionByName(linked)
+        found.append(_compared(members.filter(F.col("count") <= SMALL_NODE)))
         if sizes.filter(F.col("count") > SMALL_NODE).isEmpty():
             break
         large = members.filter(F.col("count") > SMALL_NODE)
         pivots = large.filter("set_id = b").select("node", F.col("minima").alias("pivot"))
         judged = materialised(large.join(pivots, "node").select("node", "set_id", "minima", "b", "pivot").mapInArrow(
             _against_pivot, "node long, set_id binary, minima binary, b binary, alike double"), "large-nodes")
-        linked = components(found.unionByName(judged.filter(F.col("alike") >= TIED).select(
-            F.col("set_id").alias("a"), "b"))).select(F.col("node").alias("a"), F.col("root").alias("b"))
-        left = materialised(_by_family(judged, linked), "open-nodes")
-        linked = linked.unionByName(_compared(_outsiders_met(left.filter(F.col("outside") <= SMALL_NODE))))
+        found.append(judged.filter(F.col("alike") >= TIED).select(F.col("set_id").alias("a"), "b"))
+        if families is None:  # those of the first nodes, which hold nearly all, serve for the later ones too
+            families = components(reduce(DataFrame.unionByName, found))
+            found = [families.select(F.col("node").alias("a"), F.col("root").alias("b"))]
+        left = materialised(_by_family(judged, families), "open-nodes")
+        found.append(_compared(_outsiders_met(left.filter(F.col("outside") <= SMALL_NODE))))
         left = left.filter(F.col("outside") > SMALL_NODE)
-        found = linked.unionByName(left.select(F.col("set_id").alias("a"), "b"))
-        nodes = materialised(_branch(left.select("node", "set_id", "minima")), "branched")
-        sets = left.select("set_id", "minima").distinct()
-    return found
+        if depth == DEPTH:
+            found.append(left.select(F.col("set_id").alias("a"), "b"))
+        else:
+            nodes = materialised(_branch(left.select("node", "set_id", "minima")), "branched")
+            sets = left.select("set_id", "minima").distinct()
+    return reduce(DataFrame.unionByName, found)
 
 
 def _exact_roots(values: np.ndarray, first: np.ndarray) -> np.ndarray:
