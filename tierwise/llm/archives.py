@@ -241,8 +241,9 @@ def convert(arcs: DataFrame) -> DataFrame:
     ``refers_to_number`` is the number of the capture that a revisit refers to.
     """
     records = materialised(read_warcs(write_warcs(captures(arcs), run_dir(arcs.sparkSession, "warc"))), "warc-records")
-    targets = records.filter("record_type != 'revisit'").select(
-        F.col("record_id").alias("refers_to"), F.col("number").alias("refers_to_number"))
+    # A file that is given twice has its records twice, under the same identifiers.
+    targets = records.filter("record_type != 'revisit'").groupBy(F.col("record_id").alias("refers_to")).agg(
+        F.max("number").alias("refers_to_number"))
     again = records.filter("record_type = 'revisit'").join(targets, "refers_to", "left")
     rest = records.filter("record_type != 'revisit'").withColumn("refers_to_number", F.lit(None).cast("long"))
     return rest.unionByName(again)
