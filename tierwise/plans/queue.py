@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwise.config import COLD_POOL, DEFAULT, DEFAULT_NOW, MOUNT, WARM_POOL, TieringConfig
 from tierwise.operators import queue as ops
+from tierwise.operators.drain import drain
 from tierwise.schemas import MIGRATION_CLAIMS, MIGRATION_HISTORY
 from tierwise.session import run_dir
 from tierwise.sources.tables import read_if_there, read_table
@@ -74,6 +75,8 @@ SELECT * REPLACE (false AS needs_migration, CAST(NULL AS VARCHAR) AS target_pool
 
 # Worker name used when a caller names none.
 DEFAULT_WORKER = "mw0@cn001"
+# The movers of both compute nodes.
+ALL_WORKERS = [f"mw{i}@{host}" for host in ("cn001", "cn002") for i in range(5)]
 
 
 def _meta(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,6 +132,26 @@ def claim_migration_batch(spark: SparkSession, base_dir: str, now: _dt.datetime
     return claim_batch(spark, _meta(spark, base_dir), claims, ledger, f"{ledger}/history", worker, now, batch_size, cfg)
 
 
+def drain_migration_queue(spark: SparkSession, base_dir: str, now: _dt.datetime = DEFAULT_NOW,
+                          workers: list[str] | None = None, batch_size: int = 10,
+                          cfg: TieringConfig = DEFAULT, ledger_dir: str | None = None) -> DataFrame:
+    """Let all workers claim until no marked file is left: who takes which file, and when.
+
+    Every claim is appended to the ledger in ``ledger_dir``, which :func:`claim_migration_batch` reads as
+    well; without it, to a new folder. Only the clock starts a round: no result or access is waited for.
+    """
+    ledger = f"{ledger_dir or run_dir(spark, 'claims')}/claims"
+    claims = read_table(spark, base_dir, "migration_claims").unionByName(read_if_there(spark, ledger, MIGRATION_CLAIMS))
+    taken = drain(_meta(spark, base_dir), claims, workers or ALL_WORKERS, now, batch_size)
+    own = f"{run_dir(spark, 'drained')}/files"
+    taken.write.parquet(own)
+    taken = spark.read.schema(taken.schema).parquet(own)
+    taken.select(F.xxhash64("inode", "worker_id", "claimed_at").alias("claim_id"), "inode", "worker_id", "claimed_at",
+                 F.timestamp_micros(F.unix_micros("claimed_at") + F.lit(cfg.lease_us)).alias("lease_until")).write.mode(
+        "append").parquet(ledger)
+    return taken
+
+
 def lease_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overlapping leases of different workers on the same file."""
     return ops.lease_conflicts(read_table(spark, base_dir, "migration_claims"))
