@@ -7,14 +7,16 @@ reports are held against the exact values within their error bounds.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tiering_tables import data_root
-from tierwise.config import MOUNT_PREFIX
+from tiering_tables import bag, data_root
+from tierwise.config import DEFAULT_NOW, MOUNT_PREFIX
+from tierwise.operators.ingest import import_scan
 from tierwise.operators.throttle import throttle
 from tierwise.plans import ingest, queue, reports
 from tierwise.sources.tables import read_table
@@ -181,3 +183,10 @@ def test_approx_quantiles_within_rank_error(spark, folder):
             slack = len(vals) / 10_000 + 1
             assert v in vals
             assert lo - slack <= target <= hi + slack
+
+
+def test_importing_a_scan_again_changes_nothing(spark, sf001):
+    scan = read_table(spark, sf001, "namespace")
+    once = import_scan(read_table(spark, sf001, "file_metadata"), scan, DEFAULT_NOW)
+    later = DEFAULT_NOW + dt.timedelta(days=1)
+    assert bag(import_scan(once, scan, later).collect()) == bag(once.collect())

@@ -104,6 +104,24 @@ def files_per_pool(state: DataFrame) -> DataFrame:
     return state.groupBy("current_pool").agg(F.count(F.lit(1)).alias("files"))
 
 
+def directory_usage(state: DataFrame, cfg: TieringConfig = DEFAULT) -> DataFrame:
+    """Files and bytes per pool below every directory; the root is ''.
+
+    A directory is the text before a '/' of a path, taken as it is. Each file gives one row per level,
+    which are summed up before they are shuffled.
+    """
+    parts = F.split("path", "/")
+    levels = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    size = F.coalesce("size_bytes", F.lit(0))
+
+    def held(pool: str) -> Column:
+        return F.sum(F.when(F.col("current_pool") == pool, size).otherwise(0))
+
+    return state.withColumn("directory", F.explode(F.array_distinct(levels))).groupBy("directory").agg(
+        F.count(F.lit(1)).alias("files"), F.sum(size).alias("bytes"), held(cfg.data_pool).alias("data_bytes"),
+        held(cfg.warm_pool).alias("warm_bytes"), held(cfg.cold_pool).alias("cold_bytes"), F.max("last_access").alias("last_access"))
+
+
 def queue_by_target(state: DataFrame) -> DataFrame:
     return state.filter(is_marked()).groupBy("target_pool").agg(F.count(F.lit(1)).alias("files"))
 

@@ -131,6 +131,19 @@ FROM file_metadata GROUP BY 1
 
 FILES_PER_POOL_SQL = "SELECT current_pool, count(*) AS files FROM file_metadata GROUP BY current_pool"
 
+DIRECTORY_USAGE_SQL = """
+WITH levels AS (
+  SELECT *, string_split(path, '/') AS parts FROM file_metadata),
+placed AS (
+  SELECT *, unnest(list_distinct([array_to_string(parts[1:n], '/') FOR n IN range(len(parts))])) AS directory FROM levels)
+SELECT directory, count(*) AS files, CAST(sum(coalesce(size_bytes, 0)) AS BIGINT) AS bytes,
+       CAST(sum(CASE WHEN current_pool = 'tierfs.pool.data' THEN coalesce(size_bytes, 0) ELSE 0 END) AS BIGINT) AS data_bytes,
+       CAST(sum(CASE WHEN current_pool = 'tierfs.pool.warm' THEN coalesce(size_bytes, 0) ELSE 0 END) AS BIGINT) AS warm_bytes,
+       CAST(sum(CASE WHEN current_pool = 'tierfs.pool.cold' THEN coalesce(size_bytes, 0) ELSE 0 END) AS BIGINT) AS cold_bytes,
+       max(last_access) AS last_access
+FROM placed GROUP BY directory
+"""
+
 QUEUE_BY_TARGET_SQL = """
 SELECT target_pool, count(*) AS files FROM file_metadata WHERE needs_migration GROUP BY target_pool
 """
@@ -297,6 +310,11 @@ def files_per_pool(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.files_per_pool(_meta(spark, base_dir))
 
 
+def directory_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files and bytes per tier below every directory, to find trees that fill the fast pool or lie idle."""
+    return ops.directory_usage(_meta(spark, base_dir))
+
+
 def queue_by_target(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.queue_by_target(_meta(spark, base_dir))
 
