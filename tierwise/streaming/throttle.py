@@ -2,20 +2,23 @@
 
 Events are taken in arrival order (event_id order). Per key the first event
 is kept; a later one is kept iff its ts_ns is at least a window past the
-last kept event's ts_ns; a dropped or late event leaves the mark. The mark
-lives in the checkpointed state store, so a restarted query continues with
-the marks it had. A redelivered copy has the ts_ns of its original and is
-therefore never kept twice.
+last kept event's ts_ns; a dropped or late event leaves the mark. The marks
+live in the checkpointed state store, so a restarted query continues with
+the marks it had. Calling Python costs far more than judging an event, so
+the keys share buckets, and each bucket is called once per micro-batch. A
+redelivered copy has the ts_ns of its original and is therefore never kept
+twice.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -25,29 +28,31 @@ from tierwise.sources.feeds import access_event_stream
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Fixed, since a key must find its mark again after a restart.
+BUCKETS = 256
+
 
 def _fold(window: int):
-    def run(key, batches, state):
-        mark = state.get[0] if state.exists else None
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values("event_id", kind="mergesort")
-        ts = pdf["ts_ns"].to_numpy(dtype=np.int64)
-        keep = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(ts)):
-            if mark is None or ts[i] - mark >= window:
-                keep[i] = True
-                mark = int(ts[i])
-        state.update((mark,))
-        yield pdf[keep]
+    def run(_bucket, batches, state):
+        events = pd.concat(list(batches), ignore_index=True).sort_values("event_id", kind="mergesort")
+        marks = json.loads(state.get[0]) if state.exists else {}
+        keep = []
+        for key, ts in zip(events["key"].tolist(), events["ts_ns"].tolist()):
+            mark = marks.get(key)
+            keep.append(mark is None or ts - mark >= window)
+            if keep[-1]:
+                marks[key] = ts
+        state.update((json.dumps(marks),))
+        yield events.loc[keep, ACCESS_EVENTS.names]
     return run
 
 
 def throttled_stream(events: DataFrame, window_ns: int = WINDOW_NS) -> DataFrame:
     """The kept events of a streaming feed, all columns unchanged."""
-    return events.groupBy("host", "inode").applyInPandasWithState(
-        _fold(window_ns), ACCESS_EVENTS, "mark long", "append", GroupStateTimeout.NoTimeout)
+    keyed = events.withColumns({"key": F.to_json(F.struct("host", "inode")),
+                                "bucket": F.pmod(F.xxhash64("host", "inode"), F.lit(BUCKETS))})
+    return keyed.groupBy("bucket").applyInPandasWithState(
+        _fold(window_ns), ACCESS_EVENTS, "marks string", "append", GroupStateTimeout.NoTimeout)
 
 
 def start_throttle(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
