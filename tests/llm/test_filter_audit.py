@@ -84,3 +84,7 @@ def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(path)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert filter_audit.audit(spark, path, labels).count() == 0
+
+
+def test_small_states_set_no_disk_space_aside():
+    assert filter_audit._STORE["spark.sql.streaming.stateStore.rocksdb.allowFAllocate"] == "false"
