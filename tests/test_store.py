@@ -52,6 +52,19 @@ def test_a_job_that_comes_second_applies_its_change_to_the_newer_state(spark, st
         store.write(store.read(), 2, None, NOW)
 
 
+def test_known_commits_are_not_read_again(spark, store):
+    other = SnapshotStore(spark, store.root)
+    store.latest()
+    spark.sparkContext.setJobGroup("known commits", "")
+    try:
+        assert (store.latest().version, store.applied("fold"), store.read().columns[0]) == (0, -1, "inode")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("known commits")) == []
+    other.update(_add(spark, 2), NOW, "fold", 0)
+    assert (store.latest().version, store.applied("fold")) == (1, 0)
+
+
 def test_all_rows_are_left_if_none_was_folded(spark, sf001):
     got = fold.log_after_watermark(spark, sf001, before=dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc))
     assert got.count() == spark.read.parquet(f"{sf001}/access_log.parquet").count()

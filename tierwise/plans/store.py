@@ -24,17 +24,17 @@ source skips only the batches that it has committed itself, and with
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.functions.columns import lit_ts
 from tierwise.operators.queue import pending_history
 from tierwise.schemas import FILE_METADATA, MIGRATION_HISTORY
 from tierwise.session import run_dir
@@ -80,6 +80,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: dict[str, Row] = {}  # commit records by file name; one that is written never changes
 
     @property
     def commits_path(self) -> str:
@@ -93,13 +94,25 @@ class SnapshotStore:
                 raise
             return self.spark.createDataFrame([], _COMMIT)
 
+    def _log(self) -> list[Row]:
+        """The commit records, oldest first. The folder is listed each time, but only new records are read."""
+        folder, files = self._folder()
+        names = {f.getPath().getName() for f in files.listStatus(folder)} if files.exists(folder) else set()
+        new = sorted(n for n in names - self._known.keys() if n.endswith(".json") and n[0] not in "._")
+        if new:
+            rows = self.spark.read.schema(_COMMIT).json([f"{self.commits_path}/{n}" for n in new]).collect()
+            self._known |= {f"{row['version']:08d}.json": row for row in rows}
+        return sorted(self._known.values(), key=lambda row: row["version"])
+
+    def _folder(self) -> tuple:
+        """The folder of the commit records and its file system."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.commits_path)
+        return folder, folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
     def latest(self) -> Commit | None:
-        """The newest committed version (a one-row driver read)."""
-        row = self.commits().orderBy(F.col("version").desc()).limit(1).collect()
-        if not row:
-            return None
-        r = row[0]
-        return Commit(r["version"], r["watermark"], r["now"], r["path"])
+        """The newest committed version."""
+        log = self._log()
+        return Commit(*(log[-1][name] for name in ("version", "watermark", "now", "path"))) if log else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The state of ``version`` (default: the latest committed one)."""
@@ -118,12 +131,11 @@ class SnapshotStore:
 
     def _parts(self, version: int | None) -> tuple[str | None, list[str]]:
         """The complete state that ``version`` builds on, and the changes since then."""
-        upto = self.commits() if version is None else self.commits().filter(F.col("version") <= version)
-        last = upto.orderBy(F.desc("version")).first()
-        if last is None or version not in (None, last["version"]):
+        upto = [r for r in self._log() if version is None or r["version"] <= version]
+        if not upto or version not in (None, upto[-1]["version"]):
             return None, []
-        since = upto.filter((F.col("path") == last["path"]) & F.col("changes").isNotNull())
-        return last["path"], [r["changes"] for r in since.select("changes").collect()]
+        path = upto[-1]["path"]
+        return path, [r["changes"] for r in upto if r["path"] == path and r["changes"] is not None]
 
     def _merged(self, changes: DataFrame) -> DataFrame:
         """The latest state with ``changes`` made to it."""
@@ -138,9 +150,9 @@ class SnapshotStore:
         table.write.parquet(path)
         return path
 
-    def _tables(self, name: str, of: Column, schema: T.StructType | str) -> DataFrame:
+    def _tables(self, name: str, of: Callable[[Row], bool], schema: T.StructType | str) -> DataFrame:
         """The rows of the tables ``name`` of all commits for which ``of`` holds."""
-        paths = [r[0] for r in self.commits().filter(of & F.col(name).isNotNull()).select(name).collect()]
+        paths = [r[name] for r in self._log() if r[name] is not None and of(r)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def seen(self, source: str, low: int | None, high: int | None) -> DataFrame:
@@ -148,19 +160,19 @@ class SnapshotStore:
 
         Only the commits whose keys overlap that range are read.
         """
-        return self._tables("keys", (F.col("source") == source) & (F.col("low") <= F.lit(high))
-                            & (F.col("high") >= F.lit(low)), "key long")
+        return self._tables("keys", lambda r: r["source"] == source and None not in (low, high, r["low"], r["high"])
+                            and r["low"] <= high and r["high"] >= low, "key long")
 
     def claims(self, since: _dt.datetime) -> DataFrame:
         """Claims that were made at ``since`` or later, and those that the store was seeded with."""
-        return self._tables("claims", F.col("now").isNull() | (F.col("now") >= lit_ts(since)), _CLAIMED)
+        since = since if since.tzinfo else since.replace(tzinfo=_dt.timezone.utc)
+        return self._tables("claims", lambda r: r["now"] is None or r["now"].astimezone() >= since, _CLAIMED)
 
     def history(self) -> DataFrame:
         """The migration history: as last written, with a pending row for every file claimed since."""
-        last = self.commits().filter("history is not null").agg(F.max("version")).first()[0]
-        last = -1 if last is None else last
-        return self._tables("history", F.col("version") == last, MIGRATION_HISTORY).unionByName(
-            pending_history(self._tables("claims", F.col("version") > last, _CLAIMED)))
+        last = max((r["version"] for r in self._log() if r["history"] is not None), default=-1)
+        return self._tables("history", lambda r: r["version"] == last, MIGRATION_HISTORY).unionByName(
+            pending_history(self._tables("claims", lambda r: r["version"] > last, _CLAIMED)))
 
     def write(self, state: DataFrame | str | None, version: int, watermark: int | None,
               now: _dt.datetime | None, label: str = "", source: str | None = None,
@@ -195,10 +207,10 @@ class SnapshotStore:
         applied = self._save(keys, "keys")
         low, high = self.spark.read.schema("key long").parquet(applied).agg(
             F.min("key"), F.max("key")).first() if applied else (None, None)
-        record = self.spark.createDataFrame([(
-            version, watermark, now, label, path, source, batch, applied, low, high,
-            self._save(history, "history"), self._save(claims, "claims"), changes)], _COMMIT)
-        self._publish(record.select(F.to_json(F.struct("*"))).first()[0], version)
+        record = dict(zip(_COMMIT.names, (
+            version, watermark, now and now.astimezone().isoformat(), label, path, source, batch, applied, low, high,
+            self._save(history, "history"), self._save(claims, "claims"), changes)))
+        self._publish(json.dumps({name: value for name, value in record.items() if value is not None}), version)
         return Commit(version, watermark, now, path)
 
     def _publish(self, record: str, version: int) -> None:
@@ -222,8 +234,7 @@ class SnapshotStore:
 
     def applied(self, source: str) -> int:
         """The last batch of ``source`` that was committed, or -1."""
-        last = self.commits().filter(F.col("source") == source).agg(F.max("batch")).first()[0]
-        return -1 if last is None else last
+        return max((r["batch"] for r in self._log() if r["source"] == source and r["batch"] is not None), default=-1)
 
     def update(self, change: Callable[[DataFrame, Commit], tuple[DataFrame, int | None]], now: _dt.datetime | None,
                source: str, batch: int, label: str = "") -> Commit | None:
