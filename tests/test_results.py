@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 
 from tiering_tables import bag, data_root, norm
 from sequential_results import CORE, apply_one_at_a_time
+from tierwise.config import DEFAULT_NOW
 from tierwise.operators import results as ops
+from tierwise.plans import results
+from tierwise.plans.store import opened
 from tierwise.schemas import FILE_METADATA, MIGRATION_RESULTS
 from tierwise.sources.tables import read_table
 
@@ -102,3 +106,18 @@ def test_stamp_marks_only_changed_rows(spark):
 
 def _n(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+
+def test_results_are_merged_with_the_files_they_name_only(spark, sf001, tmp_path, monkeypatch):
+    seen = []
+
+    def apply(state, *rest):
+        seen.append(state.select("inode").collect())
+        return ops.apply_results(state, *rest)
+
+    monkeypatch.setattr(results, "ops", SimpleNamespace(**{**vars(ops), "apply_results": apply}))
+    store = opened(spark, sf001, str(tmp_path / "store"))
+    batch = read_table(spark, sf001, "migration_results").limit(5)
+    results.run_apply_results(spark, store, batch, DEFAULT_NOW)
+    named = {inode for r in batch.collect() for inode in (r.old_inode, r.new_inode)}
+    assert seen[0] and {r.inode for r in seen[0]} <= named

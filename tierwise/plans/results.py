@@ -212,9 +212,12 @@ def run_apply_results(spark: SparkSession, store: SnapshotStore, results: DataFr
 
     def change(state: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
         own = ops.distinct_results(fresh).select(*MIGRATION_RESULTS.names).checkpoint()
-        merged = ops.apply_results(state, own, "RFOI", cfg)
-        stamped = ops.stamp_updated(state, merged, now).select("inode", "updated_at")
+        # Results change only the files that they name, so the others are read just once.
+        named = own.selectExpr("explode(array(old_inode, new_inode)) as inode").distinct()
+        held = state.join(named, "inode", "left_semi").checkpoint()
+        merged = ops.apply_results(held, own, "RFOI", cfg)
+        stamped = ops.stamp_updated(held, merged, now).select("inode", "updated_at")
         merged = merged.drop("updated_at").join(stamped, "inode").select(*METADATA_COLUMNS)
-        return differences(state, merged), ops.close_history(store.history(), own)
+        return differences(held, merged), ops.close_history(store.history(), own)
 
     return store.apply(results, "result_id", change, now, "results", batch, label="results")
