@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow as pa
 from tiering_tables import bag
 
 from tierwise.operators import path_history, rebuild
@@ -78,6 +79,14 @@ def test_rebuilt_state_equals_a_replay_of_every_event(spark):
     assert rebuild.rebuilt_state(*(df.limit(0) for df in logs)).isEmpty()
 
 
+def test_many_families_share_a_call_of_python():
+    rows = [{"family": k, "inode": k, "path": f"d/{k}", "at": at, "id": at, "first_at": at, "accesses": 2, "kind": rebuild.ACCESS}
+            for k in range(3) for at in (1, 5)]
+    batches = iter([pa.RecordBatch.from_pylist(rows[:3]), pa.RecordBatch.from_pylist(rows[3:])])  # cut within a family
+    left = [row for batch in rebuild._replay_all(batches) for row in batch.to_pylist()]
+    assert [(r["inode"], r["creation_time"], r["last_access"], r["accesses"]) for r in left] == [(k, 1, 5, 4) for k in range(3)]
+
+
 def test_state_rebuilt_from_the_sample_tables(spark, sf001, tmp_path):
     logs = [read_table(spark, sf001, name).collect() for name in ("access_log", "migration_results", "delete_events")]
     got = history.rebuild_file_state(spark, sf001, str(tmp_path / "rebuilt"))

@@ -8,6 +8,10 @@ moves and deletions need no replay at all.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +22,7 @@ from tierwise.operators.fold import clean_log
 from tierwise.operators.results import distinct_results
 
 ACCESS, MOVE, DELETION = range(3)
+_ROWS = 10_000  # in a batch that Python returns
 _STATE = "inode long, path string, current_pool string, last_access long, creation_time long, accesses long"
 _COLUMNS = pa.schema([("inode", pa.int64()), ("path", pa.string()), ("current_pool", pa.string()),
                       ("last_access", pa.int64()), ("creation_time", pa.int64()), ("accesses", pa.int64())])
@@ -42,10 +47,10 @@ def inode_families(moves: DataFrame) -> DataFrame:
         known = known.drop("changed")
 
 
-def _replay(events: pa.Table) -> pa.Table:
-    """The rows that are left of one family."""
+def _replay(events: Iterable[dict]) -> list[dict]:
+    """The rows that are left of one family after its events, which come in order."""
     rows: dict[int | None, dict] = {}
-    for e in events.sort_by([("at", "ascending"), ("kind", "ascending"), ("id", "ascending")]).to_pylist():
+    for e in events:
         inode = e["inode"]
         if e["kind"] == ACCESS:
             row = rows.setdefault(inode, {"current_pool": DATA_POOL, "creation_time": e["first_at"], "accesses": 0})
@@ -57,7 +62,18 @@ def _replay(events: pa.Table) -> pa.Table:
             there = rows.get(e["new_inode"], row)
             rows[e["new_inode"]] = row | {"path": there["path"], "current_pool": e["target_pool"],
                                           "last_access": e["last_access"], "accesses": 0}
-    return pa.Table.from_pylist([row | {"inode": key} for key, row in rows.items()], _COLUMNS)
+    return [row | {"inode": key} for key, row in rows.items()]
+
+
+def _replay_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replays family after family: most have few events, so a call of Python for each would take longer than its replay."""
+    rows: list[dict] = []
+    for _, events in groupby((e for batch in batches for e in batch.to_pylist()), key=itemgetter("family")):
+        rows += _replay(events)
+        if len(rows) >= _ROWS:
+            yield pa.RecordBatch.from_pylist(rows, _COLUMNS)
+            rows = []
+    yield pa.RecordBatch.from_pylist(rows, _COLUMNS)
 
 
 def rebuilt_state(log: DataFrame, results: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -97,5 +113,6 @@ def rebuilt_state(log: DataFrame, results: DataFrame, deletes: DataFrame) -> Dat
     events = counted.join(eventful, "family", "left_semi").select(
         "family", "inode", "latest.*", "first_at", "accesses", F.lit(ACCESS).alias("kind")).unionByName(
         turns, allowMissingColumns=True)
-    return quiet.unionByName(events.groupBy("family").applyInArrow(_replay, _STATE)).withColumns({
+    replayed = events.repartition("family").sortWithinPartitions("family", "at", "kind", "id").mapInArrow(_replay_all, _STATE)
+    return quiet.unionByName(replayed).withColumns({
         name: F.timestamp_micros(name) for name in ("last_access", "creation_time")})
