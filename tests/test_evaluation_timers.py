@@ -7,12 +7,13 @@ import random
 import time
 from collections import defaultdict
 
+import numpy as np
 from tiering_tables import bag
 
 from tierwise.config import TieringConfig
 from tierwise.schemas import ACCESS_LOG
 from tierwise.sources.tables import read_table
-from tierwise.streaming.evaluation import REPORTS, evaluations, start_evaluation, stream_evaluation_timers
+from tierwise.streaming.evaluation import REPORTS, evaluations, score_changes, start_evaluation, stream_evaluation_timers
 
 NOW = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
 STEP = dt.timedelta(minutes=3)
@@ -34,6 +35,11 @@ def one_by_one(rows, now):
     return out
 
 
+def test_files_are_scored_together():
+    got = score_changes(np.array([0, 0, 1]), np.array([0, 10, 5]), 10, 0.9)
+    assert sorted(zip(*(column.tolist() for column in got))) == [(0, 10, 0.9), (0, 30, 0.0), (1, 15, 0.9), (1, 25, 0.0)]
+
+
 def test_late_accesses_and_restarts(spark, tmp_path):
     rng = random.Random(5)
     rows = [(i, rng.choice([0, 7, 7, 7]), rng.randrange(6), rng.choice(["a/b", "a/.b", "c"]),

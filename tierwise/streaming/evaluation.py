@@ -1,8 +1,9 @@
 """Every file's score on its own clock, while accesses stream in.
 
-A file is evaluated once per interval from its first access on. Its state holds its access times, and a
+A file is evaluated once per interval from its first access on. The state holds its access times, and a
 timer wakes it when its score may change without a new access. An access that comes late changes what
-was reported before: the file then reports anew from the first evaluation concerned.
+was reported before: the file then reports anew from the first evaluation concerned. Calling Python costs
+far more than scoring a file, so files share buckets, and a bucket's files are scored together.
 """
 
 from __future__ import annotations
@@ -24,65 +25,83 @@ from tierwise.session import run_dir
 from tierwise.sources.tables import table_path
 
 REPORTS = "inode long, revision long, since long, evaluated long, score double"
+# Fixed, since a file must find its accesses again after a restart.
+BUCKETS = 4096
+_NEVER = np.iinfo(np.int64).max
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
-def score_changes(times: np.ndarray, interval: int, until: int, weight: float) -> tuple[np.ndarray, np.ndarray]:
-    """When a file's score changes up to ``until``, and to what, from its sorted access times."""
-    used, n = np.unique((times - times[0]) // interval, return_counts=True)
-    idle = np.setdiff1d(used + 1, used)
-    turns = np.concatenate([used, idle])
-    scores = np.concatenate([weight * np.maximum(1, n // 2), np.zeros(len(idle))])
-    order = np.argsort(turns)
-    at, scores = times[0] + (turns[order] + 1) * interval, scores[order]
-    new = (scores != np.concatenate([[0.0], scores[:-1]])) & (at <= until)
-    return at[new], scores[new]
+def score_changes(owner: np.ndarray, times: np.ndarray, interval: int, weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whose score changes when, and to what, from access times sorted by file; ``owner`` numbers the files from 0."""
+    first = times[np.searchsorted(owner, np.arange(owner[-1] + 1))]
+    turn = (times - first[owner]) // interval
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(turn) != 0)]))
+    n = np.diff(np.append(starts, len(times)))
+    owner, turn, scores = owner[starts], turn[starts], weight * np.maximum(1, n // 2)
+    # Whether an interval with accesses follows the one before without a gap.
+    follows = np.concatenate([[False], (np.diff(owner) == 0) & (np.diff(turn) == 1)])
+    rises = scores != np.where(follows, np.roll(scores, 1), 0.0)
+    ends = ~np.append(follows[1:], False) & (scores != 0)
+    owners = np.concatenate([owner[rises], owner[ends]])
+    turns = np.concatenate([turn[rises], turn[ends] + 1])
+    return owners, first[owners] + (turns + 1) * interval, np.concatenate([scores[rises], np.zeros(ends.sum())])
+
+
+def _earliest(files: np.ndarray, inodes: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The first of ``times`` of each file, or ``_NEVER``."""
+    out = np.full(len(files), _NEVER)
+    np.minimum.at(out, np.searchsorted(files, inodes), times)
+    return out
 
 
 class Evaluator(StatefulProcessor):
-    """Reports the score changes of one file; ``now`` (microseconds) stops the clock, else it is the batch's."""
+    """Reports the score changes of a bucket's files; ``now`` (microseconds) stops the clock, else it is the batch's."""
 
     def __init__(self, interval: int, weight: float, now: int | None):
         self.interval, self.weight, self.now = interval, weight, now
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        # Sorted access times; the number of reports; up to when evaluations have been reported.
-        self.file = handle.getValueState("file", "times binary, revision long, done long")
+        # Inode and time of all accesses; the number of reports; up to when evaluations have been reported.
+        self.files = handle.getValueState("files", "inodes binary, times binary, revision long, done long")
 
-    def _report(self, inode: int, times: np.ndarray, revision: int, since: int, wall_ms: int) -> Iterator[pd.DataFrame]:
+    def _report(self, new_inodes: np.ndarray, new_times: np.ndarray, wall_ms: int) -> Iterator[pd.DataFrame]:
         now = wall_ms * 1000 if self.now is None else self.now
-        at, scores = score_changes(times, self.interval, now, self.weight)
-        ahead, _ = score_changes(times, self.interval, np.iinfo(np.int64).max, self.weight)
-        ahead = ahead[ahead > now]
+        held_inodes, held_times, revision, done = self.files.get() if self.files.exists() else (b"", b"", 0, -1)
+        held_inodes, held_times = np.frombuffer(held_inodes, np.int64), np.frombuffer(held_times, np.int64)
+        inodes, times = np.concatenate([held_inodes, new_inodes]), np.concatenate([held_times, new_times])
+        order = np.lexsort((times, inodes))
+        inodes, times = inodes[order], times[order]
+        files, owner = np.unique(inodes, return_inverse=True)
+        new, held = _earliest(files, new_inodes, new_times), _earliest(files, held_inodes, held_times)
+        # An access counts in the first evaluation after it; an earlier first access moves them all.
+        since = np.where(new == _NEVER, done + 1, np.where(new >= held, np.minimum(done, new) + 1, 0))
+        of, at, scores = score_changes(owner, times, self.interval, self.weight)
+        ahead = at[at > now]
         if len(ahead):
-            self.handle.registerTimer(wall_ms + max(1, -(-(int(ahead[0]) - now) // 1000)))
-        self.file.update((times.tobytes(), revision, now))
-        new = at >= since
+            self.handle.registerTimer(wall_ms + max(1, -(-(int(ahead.min()) - now) // 1000)))
+        self.files.update((inodes.tobytes(), times.tobytes(), revision + 1, now))
+        told = (at <= now) & (at >= since[of])
         # A report without changes still voids earlier ones.
-        rows = {"evaluated": at[new], "score": scores[new]} if new.any() else {"evaluated": [None], "score": [None]}
-        frame = pd.DataFrame(rows).astype({"evaluated": "Int64", "score": "Float64"})
-        yield frame.assign(inode=inode, revision=revision, since=since)[["inode", "revision", "since", "evaluated", "score"]]
+        silent = np.setdiff1d(np.flatnonzero((new != _NEVER) & (held != _NEVER)), of[told])
+        of, nothing = np.concatenate([of[told], silent]), [None] * len(silent)
+        if len(of):
+            yield pd.DataFrame({"inode": files[of], "revision": revision + 1, "since": since[of],
+                                "evaluated": pd.array([*at[told].tolist(), *nothing], "Int64"),
+                                "score": pd.array([*scores[told].tolist(), *nothing], "Float64")})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = np.concatenate([part["accessed"].to_numpy(np.int64) for part in rows])
-        times, revision, since = new, 0, 0
-        if self.file.exists():
-            held, revision, done = self.file.get()
-            held = np.frombuffer(held, np.int64)
-            times = np.concatenate([held, new])
-            # An access counts in the first evaluation after it; an earlier first access moves them all.
-            since = min(done + 1, int(new.min()) + 1) if new.min() >= held[0] else 0
+        new = pd.concat([part[["inode", "accessed"]] for part in rows])
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
-        yield from self._report(key[0], np.sort(times), revision + 1, since, timerValues.getCurrentProcessingTimeInMs())
+        yield from self._report(new["inode"].to_numpy(np.int64), new["accessed"].to_numpy(np.int64),
+                                timerValues.getCurrentProcessingTimeInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        held, revision, done = self.file.get()
-        yield from self._report(key[0], np.frombuffer(held, np.int64), revision + 1, done + 1,
-                                timerValues.getCurrentProcessingTimeInMs())
+        none = np.empty(0, np.int64)
+        yield from self._report(none, none, timerValues.getCurrentProcessingTimeInMs())
 
     def close(self) -> None:
         pass
@@ -99,9 +118,9 @@ def start_evaluation(spark: SparkSession, log_dir: str, out_dir: str, checkpoint
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     accesses = reader.load(log_dir).filter((F.col("uid") != 0) & ~is_hidden_path("path")).dropDuplicates(["id"]).select(
-        "inode", F.unix_micros("access_time").alias("accessed"))
+        "inode", F.unix_micros("access_time").alias("accessed"), F.pmod(F.xxhash64("inode"), F.lit(BUCKETS)).alias("bucket"))
     stopped = None if now is None else (now - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1)
-    reports = accesses.groupBy("inode").transformWithStateInPandas(
+    reports = accesses.groupBy("bucket").transformWithStateInPandas(
         Evaluator(cfg.eval_window_us, cfg.score_weight, stopped), REPORTS, "append", "processingTime")
     writer = reports.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_dir)
     # Timers need this store, and batches without new rows, which would keep a run over what is there from ending.
