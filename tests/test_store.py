@@ -98,6 +98,20 @@ def test_only_changed_rows_are_written_and_the_newest_counts(spark, tmp_path, mo
     assert {r.inode: r.path for r in store.read().collect()} == {**{k: f"f{k}" for k in range(50)}, 3: "newer", 4: "back"}
 
 
+def test_a_state_never_takes_more_changes_to_read_than_half_its_rows(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    store.initialise(_files(spark, *((k, f"f{k}", "a", NOW) for k in range(20))))
+    empty = store.read().limit(0)
+    for batch in range(4):
+        change = _files(spark, *((k, f"f{k}-{batch}", "b", NOW) for k in range(8))).withColumn("gone", F.col("inode") == batch)
+        store.update(lambda state, base, c=change: (empty.unionByName(c, allowMissingColumns=True), None), NOW, "job", batch)
+    assert [r.changes is not None for r in store.commits().orderBy("version").collect()] == [False, True, False, True, False]
+    assert {r.inode: r.path for r in store.read(2).collect()} == {
+        **{k: f"f{k}-1" for k in range(8) if k != 1}, **{k: f"f{k}" for k in range(8, 20)}}
+    assert {r.inode: r.path for r in store.read().collect()} == {
+        **{k: f"f{k}-3" for k in range(8) if k != 3}, **{k: f"f{k}" for k in range(8, 20)}}
+
+
 def test_differences_lead_from_one_state_to_the_other(spark):
     before = _files(spark, (1, "a", None, NOW), (2, "b", "x", NOW), (3, "c", "x", NOW))
     after = _files(spark, (1, "a", None, NOW), (2, "b", None, NOW), (4, "d", "x", NOW))

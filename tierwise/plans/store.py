@@ -56,7 +56,10 @@ _COMMIT = T.StructType([
     T.StructField("changes", T.StringType()),
 ])
 GONE = "gone"
-MERGE_AFTER = 100  # sets of changes; the next one is merged into a complete state
+# When changes are merged into a complete state: with the next set after so many, or as soon as all sets since
+# the last complete state hold this share of its rows. So reading a state costs about the same after any run.
+MERGE_AFTER = 100
+MERGE_SHARE = 0.5
 _CLAIMED = ("inode long, path string, current_pool string, target_pool string, worker_id string, "
             "claimed_at timestamp, lease_until timestamp")
 
@@ -119,15 +122,7 @@ class SnapshotStore:
         path, changes = self._parts(version)
         if path is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        state = self.spark.read.schema(self.schema).parquet(path)
-        if not changes:
-            return state
-        names = self.schema.names
-        marked = T.StructType([*self.schema, T.StructField(GONE, T.BooleanType()), T.StructField("since", T.LongType())])
-        newest = self.spark.read.schema(marked).parquet(*changes).groupBy("inode").agg(
-            F.max_by(F.struct(*names, GONE), "since").alias("row"))
-        return state.join(newest, "inode", "left_anti").select(*names).unionByName(
-            newest.filter(f"not row.{GONE}").select(*(f"row.{name}" for name in names)))
+        return self._merged(path, changes)
 
     def _parts(self, version: int | None) -> tuple[str | None, list[str]]:
         """The complete state that ``version`` builds on, and the changes since then."""
@@ -137,11 +132,22 @@ class SnapshotStore:
         path = upto[-1]["path"]
         return path, [r["changes"] for r in upto if r["path"] == path and r["changes"] is not None]
 
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        """The latest state with ``changes`` made to it."""
+    def _merged(self, path: str, changes: list[str]) -> DataFrame:
+        """The complete state at ``path`` with the sets of ``changes`` made to it."""
+        state = self.spark.read.schema(self.schema).parquet(path)
+        if not changes:
+            return state
         names = self.schema.names
-        return self.read().join(changes, "inode", "left_anti").select(*names).unionByName(
-            changes.filter(~F.col(GONE)).select(*names))
+        marked = T.StructType([*self.schema, T.StructField(GONE, T.BooleanType()), T.StructField("since", T.LongType())])
+        newest = self.spark.read.schema(marked).parquet(*changes)
+        if len(changes) > 1:  # one set holds a file once
+            newest = newest.join(newest.groupBy("inode").agg(F.max("since").alias("since")), ["inode", "since"], "left_semi")
+        return state.join(newest, "inode", "left_anti").select(*names).unionByName(newest.filter(~F.col(GONE)).select(*names))
+
+    def _many(self, path: str, changes: list[str]) -> bool:
+        """Whether ``changes`` to the state at ``path`` are to be merged into it."""
+        rows = [self.spark.read.schema("inode long").parquet(*paths).count() for paths in (changes, [path])]
+        return len(changes) > MERGE_AFTER or rows[0] > MERGE_SHARE * rows[1]
 
     def _save(self, table: DataFrame | str | None, name: str) -> str | None:
         if table is None or isinstance(table, str):
@@ -182,18 +188,18 @@ class SnapshotStore:
 
         Without ``state`` the latest one stays. The other tables are committed together with it. A
         table given as a path is read where it lies and never changed. A ``state`` with a boolean column
-        ``gone`` holds only changed rows, at most one per file, and those to remove; just these are written.
+        ``gone`` holds only changed rows, at most one per file, and those to remove; just these are written,
+        unless they have become so many that a complete state is due.
         Columns beyond the schema are
         kept in the files at the commit's ``path``; :meth:`read` leaves them out.
         """
-        changes = None
+        changes = merged = None
         if isinstance(state, DataFrame) and GONE in state.columns:
             path, earlier = self._parts(None)
-            if len(earlier) < MERGE_AFTER:
-                changes = f"{self.root}/changes/v={version:08d}-{uuid.uuid4().hex[:12]}"
-                state.select(*self.schema.names, GONE, F.lit(version).cast("long").alias("since")).write.parquet(changes)
-            else:
-                state = self._merged(state)
+            changes = f"{self.root}/changes/v={version:08d}-{uuid.uuid4().hex[:12]}"
+            state.select(*self.schema.names, GONE, F.lit(version).cast("long").alias("since")).write.parquet(changes)
+            if self._many(path, [*earlier, changes]):
+                state, merged, changes = self._merged(path, [*earlier, changes]), changes, None
         if state is None:
             path = self.latest().path
         elif isinstance(state, str):
@@ -204,6 +210,8 @@ class SnapshotStore:
             state.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in self.schema.fields],
                          *(c for c in state.columns if c not in self.schema.names)).write.parquet(path)
+        if merged is not None:  # the changes written above are part of the state now
+            self._folder()[1].delete(self.spark._jvm.org.apache.hadoop.fs.Path(merged), True)
         applied = self._save(keys, "keys")
         low, high = self.spark.read.schema("key long").parquet(applied).agg(
             F.min("key"), F.max("key")).first() if applied else (None, None)
