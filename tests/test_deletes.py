@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from tierwise.operators.deletes import deletion_outcomes, kept_deletions
+from tierwise.operators.deletes import accesses_of, deletion_outcomes, kept_deletions
+from tierwise.schemas import ACCESS_LOG, DELETE_EVENTS
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -53,3 +54,9 @@ def test_outcomes_of_a_busy_path_equal_the_sequential_walk(spark, bucket_seconds
         kept, state_df, log_df, bucket_seconds * 1_000_000).collect()}
     kept_rows = list({d[0]: d for d in dels if d[2] != 0 and not d[3].startswith(".")}.values())
     assert got == _brute(kept_rows, state_paths, log)
+
+
+def test_only_accesses_of_deleted_paths_are_looked_up_and_each_time_once(spark):
+    log = spark.createDataFrame([(k, 5, k, path, T0) for k, path in enumerate(("a", "a", "b", "c"))], ACCESS_LOG)
+    kept = spark.createDataFrame([(k, "unlink", "h", 1, 5, path, T0) for k, path in enumerate(("a", "a", "c", "x"))], DELETE_EVENTS)
+    assert sorted(r.path for r in accesses_of(log, kept).collect()) == ["a", "c"]

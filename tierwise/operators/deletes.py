@@ -56,6 +56,12 @@ def remaining_log(log: DataFrame, kept: DataFrame) -> DataFrame:
     return j.filter(F.col("_del").isNull() | (F.col("access_time") > F.col("_del"))).select(*log.columns)
 
 
+def accesses_of(log: DataFrame, kept: DataFrame) -> DataFrame:
+    """Path and time of the logged accesses whose path a kept deletion names, each once."""
+    return log.select("path", "access_time").join(
+        kept.select(F.col("raw_path").alias("path")).distinct(), "path", "left_semi").distinct()
+
+
 def deletion_outcomes(kept: DataFrame, state: DataFrame, log: DataFrame, bucket_us: int = 3_600_000_000) -> DataFrame:
     """Per kept deletion: did it remove a state row, did it remove a log row.
 
@@ -71,12 +77,11 @@ def deletion_outcomes(kept: DataFrame, state: DataFrame, log: DataFrame, bucket_
     """
     order = Window.partitionBy("raw_path").orderBy("deleted_at", "event_id")
     seq = kept.withColumn("_first", F.row_number().over(order) == 1)
-    paths = state.select(F.col("path").alias("raw_path")).distinct().withColumn("_has", F.lit(True))
+    paths = removed_metadata(state, kept).select(F.col("path").alias("raw_path")).distinct().withColumn("_has", F.lit(True))
     with_meta = seq.join(paths, "raw_path", "left")
-    accesses = (log.filter("access_time is not null").select(F.col("path").alias("raw_path"), F.col("access_time").alias("t"))
-                .join(kept.select("raw_path").distinct(), "raw_path", "left_semi")
-                .distinct()
-                .select("raw_path", "t", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("event_id")))
+    accesses = accesses_of(log.filter("access_time is not null"), kept).select(
+        F.col("path").alias("raw_path"), F.col("access_time").alias("t"), F.lit(0).alias("kind"),
+        F.lit(None).cast("long").alias("event_id"))
     marks = kept.filter("deleted_at is not null").select("raw_path", F.col("deleted_at").alias("t"), F.lit(1).alias("kind"), "event_id")
     # latest first; at equal times deletions come before accesses, the smallest event_id last
     walk = Window.partitionBy("raw_path", "bucket").orderBy(F.col("t").desc(), F.col("kind").desc(),

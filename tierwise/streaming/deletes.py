@@ -26,17 +26,22 @@ def delete_batch(spark: SparkSession, store: SnapshotStore, log_dir: str, tombst
             return  # committed before a restart
         kept = ops.kept_deletions(batch)
         kept.select(*DELETE_EVENTS.names).write.mode("overwrite").parquet(f"{tombstones}/batch={batch_id}")
+        kept = spark.read.schema(DELETE_EVENTS).parquet(f"{tombstones}/batch={batch_id}")
         base = store.latest()
         state = store.read(base.version)
         log = spark.read.schema(ACCESS_LOG).parquet(log_dir)
         if base.watermark is not None:  # rows up to the watermark were folded: no longer pending
             log = log.filter(F.col("id") > F.lit(base.watermark))
+        # The log is long and a batch names few of its paths: only their accesses go on, and they are looked up once.
+        log = ops.accesses_of(log, kept)
         if batch_id > 0:  # rows taken by earlier deletions are gone already
             earlier = (spark.read.parquet(tombstones).filter(F.col("batch") < F.lit(batch_id))
                        .select(*DELETE_EVENTS.names))
             log = ops.remaining_log(log, earlier)
+        log = log.persist()
         result = ops.deletion_outcomes(kept, state, log).withColumn("batch", F.lit(batch_id))
         result.write.mode("overwrite").parquet(f"{outcomes}/batch={batch_id}")
+        log.unpersist()
         store.update(lambda now_state, now_base: (
             ops.removed_metadata(now_state, kept).withColumn(GONE, F.lit(True)), now_base.watermark), base.now,
                      "deletes", batch_id, f"deletes {batch_id}")
