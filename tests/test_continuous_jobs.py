@@ -97,3 +97,15 @@ def test_workers_claim_without_results_and_never_the_same_file(spark, tmp_path):
         (1, "b", "pending"), (2, "b", "pending"), (4, "b", "pending"), (5, "a", "pending"), (6, "a", "pending")]
     later = NOW + dt.timedelta(minutes=11)  # all leases have ended
     assert claim_next(store, "b", later, 9).count() == 5
+
+
+def test_a_batch_compares_only_the_scans_of_its_own_files(spark, tmp_path, monkeypatch):
+    scans = _rows(spark, TABLES["namespace"], *({"inode": k, "abs_path": f"/tierfs/f{k}", "scanned_at": NOW} for k in range(5)))
+    _rows(spark, ACCESS_EVENTS, {"event_id": 1, "host": "h", "ts_ns": 1, "pid": 1, "uid": 5, "inode": 3, "name": bytearray(b"n"),
+                                 "received_at": NOW}).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    compared = []
+    monkeypatch.setattr("tierwise.streaming.ingest.append_to_log", lambda _spark, _events, namespace, _log: compared.append(
+        [r.inode for r in namespace.collect()]))
+    start_ingest(spark, str(tmp_path / "feed"), scans, str(tmp_path / "log"), str(tmp_path / "checkpoint"),
+                 available_now=True).awaitTermination()
+    assert compared == [[3]]
