@@ -131,3 +131,15 @@ def test_a_late_row_below_folded_ids_is_folded_once(spark, tmp_path):
         fold.run_fold(spark, SnapshotStore(spark, store.root), log(*ids), early)
         counts.append({r.inode: r.access_freq for r in store.read().collect()}[1])
     assert counts == [2, 4, 4]
+
+
+def test_bucketed_states_stay_in_place_in_joins_by_inode(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "bucketed"), buckets=8)
+    store.initialise(spark.range(100).selectExpr("id AS inode", "concat('/f', id) AS path"))
+    store.write(store.read().filter("inode < 50"), 1, None, NOW)
+    joined = store.read(1).hint("merge").join(spark.range(40, 60).withColumnRenamed("id", "inode"), "inode")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # that of the other side
+    assert sorted(r.inode for r in joined.collect()) == list(range(40, 50))
+    assert SnapshotStore(spark, store.root).read().count() == 50  # other readers see plain Parquet files
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("file_state_")]

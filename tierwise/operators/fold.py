@@ -88,11 +88,13 @@ def upsert(state: DataFrame, rollup: DataFrame, monotonic_last_access: bool = Fa
     inodes take the latest path and last access and add the frequency
     (a null frequency stays null). With ``monotonic_last_access`` a late
     batch never moves last access backwards.
+
+    A column ``kept`` of both inputs is true in the result if it is in either.
     """
     s = state.alias("s")
     r = rollup.select(F.col("inode").alias("r_inode"), F.col("path").alias("r_path"),
                       F.col("first_access").alias("r_first"), F.col("last_access").alias("r_last"),
-                      F.col("freq").alias("r_freq")).alias("r")
+                      F.col("freq").alias("r_freq"), *(c for c in rollup.columns if c == "kept")).alias("r")
     joined = s.join(r, F.col("s.inode") == F.col("r_inode"), "full_outer")
     is_new = F.col("s.inode").isNull()
     in_log = F.col("r_inode").isNotNull()
@@ -125,6 +127,8 @@ def upsert(state: DataFrame, rollup: DataFrame, monotonic_last_access: bool = Fa
     extra = [c for c in EXTENDED_COLUMNS if c in state.columns]
     types = dict(state.dtypes)
     cols += [pick(c, null.cast(types[c])) for c in extra]
+    if "kept" in rollup.columns:
+        cols.append(F.coalesce("s.kept", "r.kept", F.lit(False)).alias("kept"))
     return joined.select(*cols, in_log.alias("in_log"))
 
 
@@ -162,11 +166,15 @@ def path_winners(state: DataFrame) -> DataFrame:
             .select(long_of_key("w").alias("inode")))
 
 
-def mark_path_winners(state: DataFrame) -> DataFrame:
-    """Adds ``kept``: whether the row wins its path."""
-    winners = path_winners(state).withColumn("kept", F.lit(True))
-    return (state.join(winners, "inode", "left")
-            .withColumn("kept", F.coalesce(F.col("kept"), F.lit(False))))
+def upsert_marked(state: DataFrame, rollup: DataFrame, monotonic_last_access: bool = False,
+                  cfg: TieringConfig = DEFAULT) -> DataFrame:
+    """``upsert`` with ``kept``: whether the row wins its path.
+
+    The winners are joined to both inputs, which stay partitioned by inode. An outer join doesn't, so joining
+    them to its result would shuffle the wide state rows again.
+    """
+    winners = path_winners(upsert(state, rollup, monotonic_last_access, cfg)).withColumn("kept", F.lit(True))
+    return upsert(state.join(winners, "inode", "left"), rollup.join(winners, "inode", "left"), monotonic_last_access, cfg)
 
 
 def cleanup_duplicate_paths(state: DataFrame) -> DataFrame:
@@ -248,6 +256,6 @@ def fold(log: DataFrame, state: DataFrame, now: _dt.datetime, cfg: TieringConfig
     if materialise_rollup:
         shared_dir(log.sparkSession)
         rollup = rollup.checkpoint(eager=True)
-    merged = upsert(state, rollup, monotonic_last_access, cfg)
-    flagged = evaluate(mark_path_winners(cancel(merged, now, cfg)), now, cfg)
+    merged = upsert_marked(state, rollup, monotonic_last_access, cfg)
+    flagged = evaluate(cancel(merged, now, cfg), now, cfg)
     return FoldOutcome(flagged, columns)

@@ -252,8 +252,9 @@ def replay_cycles(spark: SparkSession, log: DataFrame, state: DataFrame, store:
     (the first cycle also takes all earlier rows) at ``now = t_k`` and then
     marks by recency at the same time. Each cycle reads back the previous
     cycle's written version, so the plan never grows with the cycle count.
+    With a bucketed store the state is shuffled by inode once, before the first cycle.
     """
-    store.initialise(state)
+    store.initialise(state.repartition(store.buckets, "inode") if store.buckets else state)
     current = store.read(0)
     for k in range(1, cycles + 1):
         t_k = start + k * step
@@ -267,10 +268,15 @@ def replay_cycles(spark: SparkSession, log: DataFrame, state: DataFrame, store:
     return current
 
 
+def replay_store(spark: SparkSession) -> SnapshotStore:
+    """A new store for a replay, whose states stay in place when they are joined by inode."""
+    return SnapshotStore(spark, run_dir(spark, "replay"), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def replay_tiering_cycles(spark: SparkSession, base_dir: str, cycles: int = 12,
                           start: _dt.datetime = REPLAY_START, cfg: TieringConfig = DEFAULT) -> DataFrame:
     """State after replaying the closed loop hour by hour over the log."""
-    store = SnapshotStore(spark, run_dir(spark, "replay"))
+    store = replay_store(spark)
     log = read_table(spark, base_dir, "access_log")
     state = read_table(spark, base_dir, "file_metadata")
     return replay_cycles(spark, log, state, store, start, cycles,

@@ -77,12 +77,18 @@ class Commit:
 
 
 class SnapshotStore:
-    """Versioned file-state snapshots rooted at ``root``."""
+    """Versioned file-state snapshots rooted at ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = FILE_METADATA):
+    With ``buckets``, this object's complete states are written in so many buckets of ``inode``, and joins by
+    ``inode`` with what it reads back don't shuffle them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = FILE_METADATA, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.buckets = buckets
+        self._bucketed: dict[str, DataFrame] = {}  # bucketed states by path
         self._known: dict[str, Row] = {}  # commit records by file name; one that is written never changes
 
     @property
@@ -134,7 +140,8 @@ class SnapshotStore:
 
     def _merged(self, path: str, changes: list[str]) -> DataFrame:
         """The complete state at ``path`` with the sets of ``changes`` made to it."""
-        state = self.spark.read.schema(self.schema).parquet(path)
+        state = self._bucketed[path].select(*self.schema.names) if path in self._bucketed else (
+            self.spark.read.schema(self.schema).parquet(path))
         if not changes:
             return state
         names = self.schema.names
@@ -207,9 +214,10 @@ class SnapshotStore:
         elif changes is None:
             present = set(state.columns)
             path = f"{self.root}/state/v={version:08d}-{uuid.uuid4().hex[:12]}"
-            state.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-                           for f in self.schema.fields],
-                         *(c for c in state.columns if c not in self.schema.names)).write.parquet(path)
+            self._write_state(state.select(
+                *[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in self.schema.fields],
+                *(c for c in state.columns if c not in self.schema.names)), path)
         if merged is not None:  # the changes written above are part of the state now
             self._folder()[1].delete(self.spark._jvm.org.apache.hadoop.fs.Path(merged), True)
         applied = self._save(keys, "keys")
@@ -221,6 +229,16 @@ class SnapshotStore:
         self._publish(json.dumps({name: value for name, value in record.items() if value is not None}), version)
         return Commit(version, watermark, now, path)
 
+    def _write_state(self, state: DataFrame, path: str) -> None:
+        if self.buckets is None:
+            state.write.parquet(path)
+            return
+        # Spark knows the buckets of catalog tables only. The files stay when the table's name is dropped.
+        name = f"file_state_{uuid.uuid4().hex}"
+        state.write.bucketBy(self.buckets, "inode").options(path=path, compression="zstd").saveAsTable(name, format="parquet")
+        self._bucketed[path] = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+
     def _publish(self, record: str, version: int) -> None:
         """Create the commit record of ``version``: written under another name, then renamed unless it exists."""
         jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
