@@ -142,6 +142,15 @@ def test_statistics_history_has_every_cycle_of_the_replay(spark, base, tmp_path)
     assert bag(spark.read.parquet(history).select(*got.columns).collect()) == bag(got.collect())
 
 
+def test_statistics_history_leaves_the_states_of_its_replay_in_place(spark, base, monkeypatch):
+    stores, replay = [], reports.replay_cycles
+    monkeypatch.setattr(reports, "replay_cycles", lambda *args, **more: (stores.append(args[3]), replay(*args, **more))[1])
+    reports.pool_statistics_history(spark, base, cycles=1)
+    joined = stores[0].read(1).hint("merge").join(spark.range(9).withColumnRenamed("id", "inode"), "inode")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # that of the other side
+
+
 def test_jobs_write_their_results_to_the_store_they_are_given(spark, base, tmp_path):
     root = str(tmp_path / "store")
     store = SnapshotStore(spark, root)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tierwise.config import DEFAULT, DEFAULT_NOW, WARM_POOL, TieringConfig
 from tierwise.operators import reports as ops
 from tierwise.plans.fold import DEFAULT_PROBE_PATH
-from tierwise.plans.policy import REPLAY_START, replay_cycles
-from tierwise.plans.store import SnapshotStore
+from tierwise.plans.policy import REPLAY_START, replay_cycles, replay_store
 from tierwise.functions.columns import lit_ts
 from tierwise.schemas import POOL_STATISTICS, TABLES
 from tierwise.session import run_dir
@@ -274,7 +273,7 @@ def pool_statistics_history(spark: SparkSession, base_dir: str, cycles: int = 12
                             cfg: TieringConfig = DEFAULT) -> DataFrame:
     """How pool sizes and idle ages develop: the statistics after every hourly cycle of a replayed log."""
     out = history_dir or run_dir(spark, "pool_statistics")
-    store = SnapshotStore(spark, run_dir(spark, "replay"))
+    store = replay_store(spark)
     replay_cycles(spark, read_table(spark, base_dir, "access_log"), _meta(spark, base_dir), store, start, cycles, cfg=cfg)
     for k in range(1, cycles + 1):
         append_statistics(spark, store.read(k), start + k * _dt.timedelta(hours=1), out)
