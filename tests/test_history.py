@@ -79,6 +79,21 @@ def test_rebuilt_state_equals_a_replay_of_every_event(spark):
     assert rebuild.rebuilt_state(*(df.limit(0) for df in logs)).isEmpty()
 
 
+def test_only_accesses_of_moved_or_deleted_files_are_shuffled_one_by_one(spark, monkeypatch):
+    one_by_one, clean_log = [], rebuild.clean_log
+    monkeypatch.setattr(rebuild, "clean_log", lambda log: (one_by_one.append(log), clean_log(log))[1])
+    # Made up: file 1 is moved, 2 is deleted, 3 is only read, and some accesses name no file.
+    at = [START + dt.timedelta(minutes=k) for k in range(9)]
+    log = [(k, 5, inode, f"d/{inode}", at[k]) for k, inode in enumerate([1, 2, 3, 3, None, None, 1])]
+    moved = (1, "w", True, 1, 1, "d/1", "tierfs.pool.warm", at[5], 5, None, START, at[5])
+    state = rebuild.rebuilt_state(
+        spark.createDataFrame([*log, log[2], log[4]], ACCESS_LOG), spark.createDataFrame([moved], MIGRATION_RESULTS),
+        spark.createDataFrame([(k, "unlink", "h", 1, 5, path, at[7]) for k, path in enumerate(["d/2", "d/None"])], DELETE_EVENTS))
+    assert bag(state.collect()) == bag([(1, "d/1", "tierfs.pool.warm", at[6], at[0], 1), (3, "d/3", "tierfs.pool.data", at[3], at[2], 2),
+                                        (None, "d/None", "tierfs.pool.data", at[5], at[4], 2)])
+    assert {r.inode for r in one_by_one[0].collect()} == {1, 2, None}
+
+
 def test_many_families_share_a_call_of_python():
     rows = [{"family": k, "inode": k, "path": f"d/{k}", "at": at, "id": at, "first_at": at, "accesses": 2, "kind": rebuild.ACCESS}
             for k in range(3) for at in (1, 5)]

Rebuilt file state: shuffle single accesses only for moved or deleted files

Symptom: rebuild_file_state shuffled 904 MB for 67 MB of logs (2.4 million accesses), most of it accesses with their paths.
Evidence: Removing copies, looking up families, marking minutes and counting each shuffled the whole log, the last steps twice, although 92 % of the files in the log had no move or deletion.
Fix: All accesses are rolled up per inode where they are read. Only those of files with moves or deletions are then looked at one by one, and deleted paths are looked up without removing copies of accesses first.
Effect: at 1 GB of input CPU 720 -> 585 s, shuffle 6.08 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 2.79 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 595 -> 688 MB; at 6 GB of input CPU 3599 -> 2290 s, shuffle 59.86 -> 19.53 GB, spill 1.38 -> 0.17 GB, read 9.18 -> 16.77 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 779 -> 642 s, shuffle 6.07 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 2.75 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -2,8 +2,8 @@
 
 A migration can give a file a new inode, so what happens to one inode depends on those it is linked with by
 moves. Such a family is replayed by itself. Between two moves or deletions only the number of accesses and the
-latest of them matter, so accesses are counted per minute before anything is replayed, and families without
-moves and deletions need no replay at all.
+latest of them matter, so accesses are counted per minute before anything is replayed. Families without moves and
+deletions need no replay at all: their accesses are rolled up per inode where they are read, before any are shuffled.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tierwise.config import DATA_POOL, MICROS_PER_MINUTE
 from tierwise.operators.deletes import kept_deletions
-from tierwise.operators.fold import clean_log
+from tierwise.operators.fold import clean_log, foldable, inode_rollup
 from tierwise.operators.results import distinct_results
+from tierwise.session import run_dir
 
 ACCESS, MOVE, DELETION = range(3)
 _ROWS = 10_000  # in a batch that Python returns
@@ -90,29 +91,31 @@ def rebuilt_state(log: DataFrame, results: DataFrame, deletes: DataFrame) -> Dat
     families = inode_families(moves.withColumnRenamed("inode", "old_inode"))
     moves = moves.join(families.withColumnRenamed("inode", "new_inode"), "new_inode", "left").withColumn(
         "family", F.coalesce("family", "new_inode"))
-    accesses = clean_log(log).filter("access_time is not null").selectExpr(
-        "id", "inode", "path", "unix_micros(access_time) as at").join(families, "inode", "left").withColumn(
-        "family", F.coalesce("family", "inode")).withColumn("minute", F.expr(f"at div {MICROS_PER_MINUTE}"))
+    log = log.filter("access_time is not null")
     # A deletion concerns only families that have had its path.
     deletions = kept_deletions(deletes).filter("deleted_at is not null").selectExpr(
         "event_id as id", "raw_path as path", "unix_micros(deleted_at) as at")
-    held = accesses.select("family", "path").unionByName(moves.select("family", "path")).join(
-        deletions.select("path").distinct(), "path", "left_semi").distinct()
+    held = foldable(log).filter("inode is not null").select("inode", "path").distinct().join(
+        deletions.select("path").distinct(), "path", "left_semi").join(families, "inode", "left").select(
+        F.coalesce("family", "inode").alias("family"), "path").unionByName(moves.select("family", "path")).distinct()
     turns = moves.withColumn("kind", F.lit(MOVE)).unionByName(
         deletions.join(held, "path").withColumn("kind", F.lit(DELETION)), allowMissingColumns=True).checkpoint()
+    # Written as a table: Spark then knows how large it is before it plans the joins with the log.
+    table = run_dir(log.sparkSession, "eventful")
+    families.unionByName(turns.selectExpr("family as inode", "family")).distinct().write.parquet(table)
+    eventful = log.sparkSession.read.schema("inode long, family long").parquet(table)
+    quiet = inode_rollup(foldable(log)).join(eventful, "inode", "left_anti").select(
+        "inode", "path", F.lit(DATA_POOL).alias("current_pool"), "last_access", F.col("first_access").alias("creation_time"), "accesses")
+    # Accesses without an inode count as those of one more file, which no move or deletion concerns.
+    accesses = clean_log(log.join(eventful, "inode", "left").filter("family is not null or inode is null")).selectExpr(
+        "id", "inode", "path", "family", "unix_micros(access_time) as at").withColumn("minute", F.expr(f"at div {MICROS_PER_MINUTE}"))
     # Written, so that Spark can split a busy file's accesses when they are joined.
     cut = turns.selectExpr("family", f"at div {MICROS_PER_MINUTE} as minute", "true as cut").distinct().checkpoint()
     counted = accesses.join(cut, ["family", "minute"], "left").groupBy(
         "family", "inode", "minute", F.when(F.col("cut"), F.col("at")).alias("instant")).agg(
         F.count("*").alias("accesses"), F.min("at").alias("first_at"), F.max(F.struct("at", "id", "path")).alias("latest"))
-    eventful = cut.select("family").distinct()
-    quiet = counted.join(eventful, "family", "left_anti").groupBy("inode").agg(
-        F.max("latest").alias("latest"), F.min("first_at").alias("creation_time"), F.sum("accesses").alias("accesses")).select(
-        "inode", "latest.path", F.lit(DATA_POOL).alias("current_pool"), F.col("latest.at").alias("last_access"),
-        "creation_time", "accesses")
-    events = counted.join(eventful, "family", "left_semi").select(
-        "family", "inode", "latest.*", "first_at", "accesses", F.lit(ACCESS).alias("kind")).unionByName(
+    events = counted.select("family", "inode", "latest.*", "first_at", "accesses", F.lit(ACCESS).alias("kind")).unionByName(
         turns, allowMissingColumns=True)
     replayed = events.repartition("family").sortWithinPartitions("family", "at", "kind", "id").mapInArrow(_replay_all, _STATE)
-    return quiet.unionByName(replayed).withColumns({
-        name: F.timestamp_micros(name) for name in ("last_access", "creation_time")})
+    return quiet.unionByName(replayed.withColumns({
+        name: F.timestamp_micros(name) for name in ("last_access", "creation_time")}))
