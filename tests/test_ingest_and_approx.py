@@ -78,6 +78,17 @@ def test_throttle_on_one_busy_file(spark):
     assert got == expected
 
 
+def test_throttle_shuffles_events_once_by_time_and_once_by_id(spark):
+    # made-up events: a copy of each, and some without a host or more, which are never kept
+    rows = [(1, "h", 7, 0), (2, "h", 7, 10), (3, "h", 7, 11), (4, "g", 7, 3), (5, None, 7, 50), (6, None, None, None)]
+    events = spark.createDataFrame(rows * 2, "event_id long, host string, inode long, ts_ns long")
+    kept = throttle(events, 10, chunk_windows=1)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(kept.collect()) == [rows[k] for k in (0, 1, 3)]
+    # Both passes over the chunks name the same shuffle of events. The others are of all columns, and of what the passes return.
+    assert plan.count("Exchange hashpartitioning(") == 6
+
+
 def _decode(raw: bytes) -> str:
     return bytes(raw)[:255].decode("utf-8", errors="ignore")
 

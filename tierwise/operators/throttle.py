Event throttle: shuffle the events by time chunk once for both passes

Symptom: throttle_events shuffled 185 MB for 41 MB of events (1.2 million).
Evidence: Events were shuffled by id to drop copies and by time chunk for the first pass, then again for the join before the last pass.
Fix: Both passes read one shuffle by time chunk. Copies are dropped only at the end, where the kept events are together by id anyway; until then they change nothing, as they share their original's time.
Effect: at 1 GB of input CPU 512 -> 538 s, shuffle 1.96 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1877 -> 1700 s, shuffle 11.74 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 561 -> 536 s, shuffle 1.89 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -164,21 +164,21 @@ def _walk(window: int, chunk_ns: int):
 def throttle(events: DataFrame, window_ns: int = WINDOW_NS, chunk_windows: int = 600,
              partitions: int | None = None) -> DataFrame:
     """Events kept by the throttle, all columns unchanged, one row per event_id."""
-    distinct = events.dropDuplicates(["event_id"])
     if window_ns <= 0:
-        return distinct
+        return events.dropDuplicates(["event_id"])
     chunk_ns = int(min(window_ns * chunk_windows, _MAX_CHUNK_NS))
     n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slim = distinct.select("host", "inode", F.expr(f"ts_ns div {chunk_ns}").alias("chunk"), "ts_ns", "event_id")
-    by_chunk = slim.repartition(n, *_KEY).sortWithinPartitions(*_KEY, "ts_ns", "event_id")
-    tables = by_chunk.mapInPandas(
+    # Copies of an event stay: they share its time, so none is a full window after it.
+    by_chunk = (events.select("host", "inode", F.expr(f"ts_ns div {chunk_ns}").alias("chunk"), "ts_ns", "event_id")
+                .filter("host is not null and inode is not null and chunk is not null").repartition(n, *_KEY))
+    tables = by_chunk.sortWithinPartitions(*_KEY, "ts_ns", "event_id").mapInPandas(
         _chunk_tables(window_ns, chunk_ns),
         "host string, inode long, chunk long, cand_ts long, exit_ts long")
     entries = (tables.repartition(n, "host", "inode")
                .sortWithinPartitions("host", "inode", "chunk", "cand_ts")
                .mapInPandas(_chain_chunks(window_ns),
                             "host string, inode long, chunk long, due long"))
-    walk_in = (slim.join(entries, _KEY).repartition(n, *_KEY)
-               .sortWithinPartitions(*_KEY, "ts_ns", "event_id"))
+    # The events still lie by chunk, so only the entries are shuffled for this join.
+    walk_in = by_chunk.join(entries, _KEY).sortWithinPartitions(*_KEY, "ts_ns", "event_id")
     kept = walk_in.mapInPandas(_walk(window_ns, chunk_ns), "event_id long")
-    return distinct.join(kept, "event_id", "left_semi")
+    return events.join(kept, "event_id", "left_semi").dropDuplicates(["event_id"])
